@@ -39,7 +39,7 @@ def feature_stages(
         Tokenizer(inputCol=text_col, outputCol="words"),
         HashingTF(numFeatures=num_features, inputCol="words", outputCol="tf"),
         IDF(inputCol="tf", outputCol="features", minDocFreq=min_doc_freq),
-        StringIndexer(inputCol=label_col, outputCol="label", handleInvalid="keep"),
+        StringIndexer(inputCol=label_col, outputCol="label"),
     ]
 
 
@@ -118,11 +118,8 @@ def score_with_batch_idf(model: PipelineModel, df: DataFrame) -> DataFrame:
     pos = labels.index_of(1)
     tok, htf, idf, _, lr = model.stages
     batch_idf = IDF(inputCol="tf", outputCol="features", minDocFreq=idf.getMinDocFreq())
-    featurised = htf.transform(tok.transform(df)).persist()
-    try:
-        weighted = batch_idf.fit(featurised).transform(featurised)
-    finally:
-        pass
+    featurised = htf.transform(tok.transform(df))
+    weighted = batch_idf.fit(featurised).transform(featurised)
     scored = lr.transform(weighted)
     p1 = (
         F.element_at(vector_to_array("probability"), pos + 1) if pos is not None else F.lit(None).cast("double")
@@ -130,7 +127,7 @@ def score_with_batch_idf(model: PipelineModel, df: DataFrame) -> DataFrame:
     out = scored.withColumn("p_positive", p1).withColumn(
         "predicted_sentiment", labels.decode(F.col("prediction"))
     )
-    return out.drop("words", "tf", "features", "rawPrediction", "probability"), featurised
+    return out.drop("words", "tf", "features", "rawPrediction", "probability")
 
 
 def coefficients(spark: SparkSession, model: PipelineModel) -> DataFrame:

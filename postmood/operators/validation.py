@@ -42,7 +42,7 @@ def is_calendar_time(c: Column) -> Column:
     part is checked by pattern and the date by a strict date parse, so no
     session time zone (and no daylight-saving gap) can affect the answer."""
     day = F.substring(c, 1, 10)
-    parsed = F.try_to_date(day, F.lit("yyyy-MM-dd"))
+    parsed = F.try_to_date(day, "yyyy-MM-dd")
     return F.coalesce(
         c.rlike(TIME_PATTERN) & parsed.isNotNull() & (F.date_format(parsed, "yyyy-MM-dd") == day),
         F.lit(False),
@@ -106,14 +106,15 @@ def quarantined(validated: DataFrame) -> DataFrame:
 
 def write_validated(spark, validated: DataFrame, accepted_path: str, quarantine_path: str) -> DataFrame:
     """Write accepted rows (without reason and status) and quarantined rows
-    (with their reason) to separate Parquet folders in one pass over the
-    input, replacing earlier output. Returns both folders read back as one
-    table with ``reason`` and ``status``."""
-    tagged = validated.withColumn("_ok", F.col("status") == OK)
-    tagged.write.mode("overwrite").partitionBy("_ok").parquet(accepted_path + "_staged")
-    staged = spark.read.parquet(accepted_path + "_staged")
-    staged.filter(F.col("_ok")).drop("_ok", "reason", "status").write.mode("overwrite").parquet(accepted_path)
-    staged.filter(~F.col("_ok")).drop("_ok").write.mode("overwrite").parquet(quarantine_path)
+    (with their reason) to separate Parquet folders, replacing earlier
+    output; the checked rows are persisted so the input is read once.
+    Returns both folders read back as one table with ``reason`` and ``status``."""
+    checked = validated.persist()
+    try:
+        accepted(checked).write.mode("overwrite").parquet(accepted_path)
+        quarantined(checked).write.mode("overwrite").parquet(quarantine_path)
+    finally:
+        checked.unpersist()
     ok = spark.read.parquet(accepted_path).withColumn("reason", F.lit(None).cast("string")).withColumn(
         "status", F.lit(OK)
     )

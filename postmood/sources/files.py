@@ -50,23 +50,24 @@ def read_post_archive(spark: SparkSession, path: str) -> tuple[DataFrame, DataFr
     """Read archived posts from JSON-lines files with the declared nested
     schema (never inferred).
 
-    Returns ``(posts, rejected)``: one post row per line that parses, and the
-    raw text of every line that does not, set aside for inspection.
+    Returns ``(posts, rejected)``: one post row per line that parses, and
+    every line that does not (its raw text), set aside for inspection and
+    counting. Lines are parsed with ``from_json`` so the rejected lines can
+    be queried on their own.
     """
     schema = T.StructType(
         schemas.POST_ARCHIVE.fields + [T.StructField(CORRUPT_COLUMN, T.StringType())]
     )
-    raw = (
-        spark.read.schema(schema)
-        .option("mode", "PERMISSIVE")
-        .option("columnNameOfCorruptRecord", CORRUPT_COLUMN)
-        .option("timestampNTZFormat", ARCHIVE_TIME_FORMAT)
-        .json(path)
-    )
-    posts = raw.filter(F.col(CORRUPT_COLUMN).isNull()).select(*schemas.POST_ARCHIVE.names)
-    rejected = raw.filter(F.col(CORRUPT_COLUMN).isNotNull()).select(
-        F.col(CORRUPT_COLUMN).alias("line"), F.col("id").alias("parsed_id")
-    )
+    options = {
+        "mode": "PERMISSIVE",
+        "columnNameOfCorruptRecord": CORRUPT_COLUMN,
+        "timestampNTZFormat": ARCHIVE_TIME_FORMAT,
+    }
+    lines = spark.read.text(path).filter(F.trim("value") != "")
+    parsed = lines.select("value", F.from_json("value", schema, options).alias("p"))
+    ok = F.col("p").isNotNull() & F.col(f"p.{CORRUPT_COLUMN}").isNull()
+    posts = parsed.filter(ok).select(*[F.col(f"p.{n}").alias(n) for n in schemas.POST_ARCHIVE.names])
+    rejected = parsed.filter(~ok).select(F.col("value").alias("line"))
     return posts, rejected
 
 

@@ -206,14 +206,16 @@ def hourly_keyword_volume(
     the current count of an hour is the one from its latest batch.
     """
     stream = archive_stream(spark, input_dir, max_files_per_trigger)
+    # Event time must be a TIMESTAMP: read the stored wall-clock time as UTC
+    # so hours are exact whatever the session time zone.
     hits = (
         stream.filter(F.col("created_at").isNotNull() & mentions_keyword("text", keyword))
-        .select("id", "created_at")
-        .withWatermark("created_at", LATENESS)
-        .dropDuplicates(["id", "created_at"])
+        .select("id", _as_utc_instant(F.col("created_at")).alias("event_time"))
+        .withWatermark("event_time", LATENESS)
+        .dropDuplicates(["id", "event_time"])
     )
-    counts = hits.groupBy(F.window("created_at", "1 hour")).agg(F.count(F.lit(1)).alias("posts"))
-    updates = counts.select(F.col("window.start").alias("window_start"), "posts")
+    counts = hits.groupBy(F.window("event_time", "1 hour")).agg(F.count(F.lit(1)).alias("posts"))
+    updates = counts.select(_as_wall_clock(F.col("window.start")).alias("window_start"), "posts")
 
     def write(batch: DataFrame, batch_id: int) -> None:
         _write_batch(batch, output_dir, batch_id)
@@ -222,6 +224,20 @@ def hourly_keyword_volume(
     return current_hourly_counts(spark, output_dir)
 
 
+def _epoch():
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+
+
+def _as_utc_instant(ntz):
+    """A wall-clock timestamp read as a UTC instant."""
+    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", _epoch(), ntz))
+
+
+def _as_wall_clock(instant):
+    """The UTC wall-clock time of an instant, without time zone."""
+    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), _epoch())
+
+
 def current_hourly_counts(spark: SparkSession, output_dir: str) -> DataFrame:
     """The latest count of each hour across the update batches."""
     if not storage.exists(spark, output_dir):
