@@ -26,8 +26,12 @@ _VECTOR_FORM = "struct<v:struct<type:tinyint,size:int,indices:array<int>,values:
 def tokenize(c: Column | str) -> Column:
     """Lower-case and split at each white-space character, like MLlib's
     ``Tokenizer`` (single-spaced cleaned text gives its words in order)."""
-    c = F.col(c) if isinstance(c, str) else c
-    return F.split(F.lower(c), r"\s")
+    c = F.lower(F.col(c) if isinstance(c, str) else c)
+    # Java's split drops trailing empty tokens; text of white space only
+    # therefore has no tokens at all.
+    return F.when(c.rlike(r"^\s+$"), F.array().cast("array<string>")).otherwise(
+        F.split(F.regexp_replace(c, r"\s+$", ""), r"\s")
+    )
 
 
 def words_of(c: Column | str) -> Column:

@@ -18,7 +18,7 @@ from postmood import schemas
 NULL_MARKER = "\\N"
 
 # Options shared by writers and readers of the lossless CSV format.
-CSV_COMMON = {"escape": '"', "nullValue": NULL_MARKER, "emptyValue": ""}
+CSV_COMMON = {"escape": '"', "nullValue": NULL_MARKER}
 CSV_WRITE = {
     **CSV_COMMON,
     "ignoreLeadingWhiteSpace": "false",
