@@ -20,6 +20,7 @@ matters for the result:
 from __future__ import annotations
 
 import html.entities
+import json
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -75,6 +76,9 @@ _REFERENCE_SPLIT = r"&(?:#[0-9]+|#[xX][0-9A-Fa-f]+|[A-Za-z][A-Za-z0-9]*);|[^&]+|
 NAMED_REFERENCES = {
     "&" + name: value for name, value in html.entities.html5.items() if name.endswith(";")
 }
+# The table as one JSON text: a single literal that Spark folds into a
+# constant map while planning, instead of thousands of literal nodes.
+_NAMED_REFERENCES_JSON = json.dumps(NAMED_REFERENCES, ensure_ascii=True)
 
 
 def _col(c: Column | str) -> Column:
@@ -132,9 +136,7 @@ def decode_entities(c: Column | str) -> Column:
     Text without ``&`` skips the work entirely.
     """
     c = _col(c)
-    names = F.map_from_arrays(
-        F.lit(list(NAMED_REFERENCES.keys())), F.lit(list(NAMED_REFERENCES.values()))
-    )
+    names = F.from_json(F.lit(_NAMED_REFERENCES_JSON), "map<string,string>")
     pieces = F.regexp_extract_all(c, F.lit(_REFERENCE_SPLIT), 0)
     decoded = F.array_join(F.transform(pieces, lambda p: _decode_piece(p, names)), "")
     return F.when(F.instr(c, "&") > 0, decoded).otherwise(c)

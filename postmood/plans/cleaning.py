@@ -67,7 +67,7 @@ def run_clean_archive_job(spark: SparkSession, archive_path: str, output_path: s
 def run_clean_incoming_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean the ``landed_posts`` table (read with the all-text schema) into
     a new CSV run folder and return the folder read back."""
-    landed = spark.read.schema(schemas.RAW_POST).parquet(f"{tables_dir.rstrip('/')}/landed_posts.parquet")
+    landed = files.read_table(spark, tables_dir, "landed_posts", schemas.RAW_POST)
     _, cleaned = _clean_and_write(spark, landed, storage.run_folder(spark, "clean_incoming_posts"))
     return cleaned
 

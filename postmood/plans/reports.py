@@ -385,7 +385,7 @@ def run_validate_training_rows(spark, tables_dir):
     """Validate ``training_posts``, writing quarantined rows with their
     reason to a separate folder."""
     root = storage.run_folder(spark, "validate_training_rows")
-    corpus = spark.read.schema(schemas.RAW_TRAINING).parquet(f"{tables_dir.rstrip('/')}/training_posts.parquet")
+    corpus = files.read_table(spark, tables_dir, "training_posts", schemas.RAW_TRAINING)
     validated = val.validate_training(corpus).persist()
     val.quarantined(validated).write.mode("overwrite").parquet(f"{root}/quarantine")
     return validated

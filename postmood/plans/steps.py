@@ -26,7 +26,7 @@ def _archive(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return spark.read.schema(schemas.RAW_TRAINING).parquet(f"{tables_dir.rstrip('/')}/training_posts.parquet")
+    return files.read_table(spark, tables_dir, "training_posts", schemas.RAW_TRAINING)
 
 
 def text_step(archive: DataFrame, step) -> DataFrame:

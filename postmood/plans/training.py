@@ -148,9 +148,9 @@ def model_for_tables(spark: SparkSession, tables_dir: str) -> tuple[PipelineMode
 
 
 def prepared_training(spark: SparkSession, tables_dir: str) -> DataFrame:
-    raw = spark.read.schema(schemas.RAW_TRAINING).parquet(f"{tables_dir.rstrip('/')}/training_posts.parquet")
+    raw = files.read_table(spark, tables_dir, "training_posts", schemas.RAW_TRAINING)
     return prepare_training_data(raw)
 
 
 def landed_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return spark.read.schema(schemas.RAW_POST).parquet(f"{tables_dir.rstrip('/')}/landed_posts.parquet")
+    return files.read_table(spark, tables_dir, "landed_posts", schemas.RAW_POST)

@@ -36,14 +36,27 @@ CORRUPT_COLUMN = "_corrupt_record"
 ARCHIVE_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss[.SSSSSS]"
 
 
-def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read one Parquet table ``<tables_dir>/<name>.parquet``."""
-    return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that Spark can only split into fewer tasks than there
+    are cores (a file of one large row group) over all cores. A scan of a
+    large table already has enough splits and is returned as it is, so no
+    shuffle is added at scale."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
+def read_table(spark: SparkSession, tables_dir: str, name: str, schema: T.StructType | None = None) -> DataFrame:
+    """Read one Parquet table ``<tables_dir>/<name>.parquet`` (with a declared
+    schema when given), spread over all cores."""
+    reader = spark.read.schema(schema) if schema is not None else spark.read
+    return spread(reader.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet"))
 
 
 def read_archive_parquet(spark: SparkSession, path: str) -> DataFrame:
     """Read archived posts stored as Parquet with the declared nested schema."""
-    return spark.read.schema(schemas.POST_ARCHIVE).parquet(path)
+    return spread(spark.read.schema(schemas.POST_ARCHIVE).parquet(path))
 
 
 def read_post_archive(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
