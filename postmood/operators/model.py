@@ -111,9 +111,9 @@ def score(model: PipelineModel, df: DataFrame, text_col: str = TEXT_COL) -> Data
 
 
 def score_with_batch_idf(model: PipelineModel, df: DataFrame) -> DataFrame:
-    """Score as the original job did: the IDF weights are refitted on the
-    scored rows themselves, then the trained classifier is applied. A row's
-    result then depends on the other rows in the batch."""
+    """Score with IDF weights refitted on the scored rows themselves, then
+    the trained classifier. A row's result then depends on the other rows
+    in the batch; kept to measure how much that matters."""
     labels = Labels.of(model)
     pos = labels.index_of(1)
     tok, htf, idf, _, lr = model.stages
