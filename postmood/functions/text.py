@@ -215,13 +215,18 @@ def clean_text(c: Column | str) -> Column:
     return words_of_letters(out)
 
 
+def trim_space(c: Column) -> Column:
+    """Remove outer white space of any kind (``trim`` removes only spaces)."""
+    return F.regexp_replace(c, r"^\s+|\s+$", "")
+
+
 def keyword_pattern(keyword: Column | str) -> Column:
     """Regex that finds a keyword as a whole phrase in case-folded text: the
     keyword is trimmed, case-folded and quoted literally, and must have no
     ASCII letter, digit or underscore directly before or after it. For a
     literal keyword the whole expression folds to one constant pattern."""
     kw = F.lit(keyword) if isinstance(keyword, str) else keyword
-    quoted = F.replace(fold_case(F.trim(kw)), F.lit(r"\E"), F.lit(r"\E\\E\Q"))
+    quoted = F.replace(fold_case(trim_space(kw)), F.lit(r"\E"), F.lit(r"\E\\E\Q"))
     return F.concat(F.lit(_BEFORE + r"\Q"), quoted, F.lit(r"\E" + _AFTER))
 
 
