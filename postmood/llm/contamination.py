@@ -17,12 +17,14 @@ from __future__ import annotations
 import os
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from postmood.llm.labelled import accepted
 from postmood.llm.text_arrays import Texts, byte_table, chunks, hash_spans, hash_windows, windows_within
 from postmood.storage import run_folder
 
@@ -173,6 +175,24 @@ def find_passages(documents: DataFrame, benchmark: DataFrame, keep: tuple[str, .
     return state.select(*(F.col(f"kept_{at}").alias(name) for at, name in enumerate(keep)), "n_words", "spans", "items")
 
 
+def drop_contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """The documents that share no passage with an item, with all columns."""
+
+    def clean(items: Items, texts: Texts) -> np.ndarray:
+        kept = np.ones(len(texts), bool)
+        kept[list(items.find(*_words(texts)))] = False
+        return kept
+
+    spark = documents.sparkSession
+    for at, items in enumerate(item_blocks(benchmark)):
+        if at:  # only one block of items is held at a time
+            folder = run_folder(spark, "passages")
+            documents.write.parquet(folder)
+            documents = spark.read.parquet(folder)
+        documents = accepted(documents, partial(clean, items))
+    return documents
+
+
 def run_benchmark_contamination(spark: SparkSession, tables: str) -> DataFrame:
     """How much of each document repeats evaluation items, and which ones."""
     read = lambda name: spark.read.parquet(os.path.join(tables, f"{name}.parquet"))

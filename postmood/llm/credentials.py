@@ -123,19 +123,30 @@ def _named(parts: Column) -> Column:
     )
 
 
-def find_credentials(documents: DataFrame, keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
-    """The columns `keep` of each document and `parts`: start and end (in
-    characters, end exclusive) and kind (its place in KINDS) of each part of a
-    credential, in order of start and kind."""
+def _found(documents: DataFrame, keep: tuple[str, ...]) -> DataFrame:
+    """`parts`, and the columns `keep` under names that clash with nothing."""
     text = F.coalesce(F.col("text"), F.lit(""))
     found = documents.select(
         *(F.col(name).alias(f"kept_{at}") for at, name in enumerate(keep)),
         F.sort_array(F.concat(*(_parts(text, kind) for kind in KINDS))).alias("parts"),
     )
-    return found.select(
-        *(F.col(f"kept_{at}").alias(name) for at, name in enumerate(keep)),
-        F.when(F.size("parts") > 0, _linked(F.col("parts"))).otherwise(F.col("parts")).alias("parts"),
-    )
+    return found.withColumn("parts", F.when(F.size("parts") > 0, _linked(F.col("parts"))).otherwise(F.col("parts")))
+
+
+def find_credentials(documents: DataFrame, keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+    """The columns `keep` of each document and `parts`: start and end (in
+    characters, end exclusive) and kind (its place in KINDS) of each part of a
+    credential, in order of start and kind."""
+    return _found(documents, keep).select(*(F.col(f"kept_{at}").alias(name) for at, name in enumerate(keep)), "parts")
+
+
+def mask_credentials(documents: DataFrame) -> DataFrame:
+    """All documents with their columns, every credential in `text` masked and
+    `n_chars`, if there is one, counted anew."""
+    names = documents.columns
+    text = mask(F.col(f"kept_{names.index('text')}"), F.col("parts"))
+    new = {"text": text, "n_chars": F.length(text).cast("bigint")}
+    return _found(documents, tuple(names)).select(*(new.get(name, F.col(f"kept_{at}")).alias(name) for at, name in enumerate(names)))
 
 
 def mask(text: Column, parts: Column, label: str = "[credential]") -> Column:

@@ -52,6 +52,13 @@ def sample(
     return texts, found["label"].to_numpy().astype(np.int64), share
 
 
+def slices(texts: pa.Array, size: int = 100) -> Iterator[tuple[int, Texts]]:
+    """Texts in small numbers, so that training needs little memory on the
+    driver: where each slice begins, and its texts."""
+    for begin in range(0, len(texts), size):
+        yield begin, Texts(texts.slice(begin, size))
+
+
 def score(documents: DataFrame, keep: tuple[str, ...], scorer: Callable[[Texts], np.ndarray]) -> DataFrame:
     """The columns `keep` and `score`, a number from 0 to 1 for each document."""
 

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postmood.llm.labelled import accepted, calibrate, remainder, sample, score, sigmoid
+from postmood.llm.labelled import accepted, calibrate, remainder, sample, score, sigmoid, slices
 from postmood.llm.text_arrays import NOT_SPACE, Texts, hash_spans, hash_windows, mix, windows_within
 
 BUCKETS = 1 << 18
@@ -103,9 +103,9 @@ def train(texts: pa.Array, labels: np.ndarray, share: float, cost: float = 1.0)
     if not all((labels[some] == x).any() for some in (fitting, ~fitting) for x in (0, 1)):  # nothing to tell apart
         return Model(np.zeros(BUCKETS), 0.0, float(np.log((share + 1e-3) / (1 - share + 1e-3))))
     parts = []
-    for begin in range(0, len(texts), 200):
-        text, bucket = indicators(Texts(texts.slice(begin, 200)))
-        parts.append((text + begin, bucket))
+    for begin, slice_of in slices(texts):
+        text, bucket = indicators(slice_of)
+        parts.append(((text + begin).astype(np.int32), bucket.astype(np.int32)))
     text, bucket = (np.concatenate(x) for x in zip(*parts))
     some = fitting[text]
     ratios = log_ratios(text[some], bucket[some], labels)
@@ -113,11 +113,12 @@ def train(texts: pa.Array, labels: np.ndarray, share: float, cost: float = 1.0)
     rows = []
     for low, high in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
         columns = bucket[low:high]
-        rows.append((columns, ratios[columns] / np.sqrt(max(high - low, 1))))
+        rows.append((columns, (ratios[columns] / np.sqrt(max(high - low, 1))).astype(np.float32)))
     own = np.flatnonzero(fitting)
     weights = hinge_weights([rows[x] for x in own], 2.0 * labels[own] - 1, BUCKETS, np.full(len(own), cost))
     model = Model(weights * ratios)
-    model.slope, model.offset = calibrate(model.margins(Texts(texts))[~fitting], labels[~fitting], share)
+    margins = np.concatenate([model.margins(some) for _, some in slices(texts)])
+    model.slope, model.offset = calibrate(margins[~fitting], labels[~fitting], share)
     return model
 
 

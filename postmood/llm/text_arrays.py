@@ -124,7 +124,8 @@ def mix(x: np.ndarray) -> np.ndarray:
 _BYTE_VALUES = mix(np.arange(1, 257, dtype=np.uint64))
 
 
-def _span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+def hash_runs(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of the values from each start to its end, in their order."""
     up, down = powers(len(values) + 1)
     total = np.zeros(len(values) + 1, np.uint64)
     np.cumsum(values * up[:-1], out=total[1:])
@@ -133,13 +134,13 @@ def _span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np
 
 def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A 64-bit hash of the bytes of each span; it depends on the bytes alone."""
-    return _span_hashes(_BYTE_VALUES[data], starts, ends)
+    return hash_runs(_BYTE_VALUES[data], starts, ends)
 
 
 def hash_windows(hashes: np.ndarray, size: int) -> np.ndarray:
     """A 64-bit hash of each run of `size` consecutive values."""
     starts = np.arange(max(0, len(hashes) - size + 1))
-    return _span_hashes(hashes, starts, starts + size)
+    return hash_runs(hashes, starts, starts + size)
 
 
 def windows_within(counts: np.ndarray, size: int) -> np.ndarray:

@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postmood.llm.labelled import calibrate, remainder, sample, score, sigmoid
+from postmood.llm.labelled import calibrate, remainder, sample, score, sigmoid, slices
 from postmood.llm.text_arrays import Texts, byte_table, hash_spans, mix
 
 GRAMS = (3, 4, 5, 6)
@@ -95,21 +95,33 @@ class Model:
         return sigmoid(self.slope * self.margins(texts) + self.offset)
 
 
-def _bags(texts: pa.Array, at_once: int = 100) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _bag(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Texts as sparse rows: text, bucket, and the bucket's share in the average."""
-    parts = []
-    for begin in range(0, len(texts), at_once):
-        buckets, owners, word, counts = subwords(Texts(texts.slice(begin, at_once)))
-        order = np.argsort(owners, kind="stable")
-        buckets, size = buckets[order], np.bincount(owners)
-        text, own = distinct(word, counts)
-        sizes, firsts = size[own], (np.cumsum(size) - size)[own]
-        entries = np.repeat(firsts - (np.cumsum(sizes) - sizes), sizes) + np.arange(int(sizes.sum()))
-        weight = np.repeat(1 / (sizes * np.bincount(text)[text]), sizes)
-        keys, place = np.unique(np.repeat(text, sizes) * BUCKETS + buckets[entries], return_inverse=True)
-        parts.append((begin + keys // BUCKETS, keys % BUCKETS, np.bincount(place, weight)))
-    text, bucket, weight = (np.concatenate(x) for x in zip(*parts))
-    return text.astype(np.int32), bucket.astype(np.int32), weight.astype(np.float32)
+    buckets, owners, word, counts = subwords(texts)
+    order = np.argsort(owners, kind="stable")
+    buckets, size = buckets[order], np.bincount(owners)
+    text, own = distinct(word, counts)
+    sizes, firsts = size[own], (np.cumsum(size) - size)[own]
+    entries = np.repeat(firsts - (np.cumsum(sizes) - sizes), sizes) + np.arange(int(sizes.sum()))
+    weight = np.repeat(1 / (sizes * np.bincount(text)[text]), sizes)
+    keys, place = np.unique(np.repeat(text, sizes) * BUCKETS + buckets[entries], return_inverse=True)
+    return keys // BUCKETS, keys % BUCKETS, np.bincount(place, weight)
+
+
+def _clear(texts: pa.Array, labels: np.ndarray, fitting: np.ndarray) -> np.ndarray:
+    """The buckets whose use differs clearly between the labels."""
+    uses, sums, squares = np.zeros(BUCKETS), np.zeros((2, BUCKETS)), np.zeros((2, BUCKETS))
+    for begin, some in slices(texts):
+        text, bucket, weight = _bag(some)
+        for label in (0, 1):
+            own = (fitting & (labels == label))[text + begin]
+            uses += np.bincount(bucket[own], minlength=BUCKETS)
+            sums[label] += np.bincount(bucket[own], weight[own], BUCKETS)
+            squares[label] += np.bincount(bucket[own], weight[own] ** 2, BUCKETS)
+    number = np.array([[(fitting & (labels == label)).sum()] for label in (0, 1)])
+    mean = sums / number
+    error = np.sqrt(((squares / number - mean**2) / number).sum(axis=0))
+    return (uses >= LEAST_TEXTS) & (np.abs(mean[1] - mean[0]) >= CLEAR * error)
 
 
 def train(
@@ -121,18 +133,13 @@ def train(
     fitting = np.arange(len(labels)) % 4 > 0
     if not all((labels[some] == x).any() for some in (fitting, ~fitting) for x in (0, 1)):  # nothing to tell apart
         return Model(np.zeros(BUCKETS), 0.0, float(np.log((share + 1e-3) / (1 - share + 1e-3))))
-    text, bucket, weight = _bags(texts)
-    some = fitting[text]
-    text, bucket, weight = text[some], bucket[some], weight[some]
-    mean, error = [], np.zeros(BUCKETS)
-    for label in (0, 1):
-        share_of, number = weight * (labels[text] == label), (labels[fitting] == label).sum()
-        mean.append(np.bincount(bucket, share_of, BUCKETS) / number)
-        error += (np.bincount(bucket, share_of**2, BUCKETS) / number - mean[-1] ** 2) / number
-    clear = np.abs(mean[1] - mean[0]) >= CLEAR * np.sqrt(error)
-    some = (clear & (np.bincount(bucket, minlength=BUCKETS) >= LEAST_TEXTS))[bucket]
-    text, weight = text[some], weight[some]
-    used, bucket = np.unique(bucket[some], return_inverse=True)
+    clear, parts = _clear(texts, labels, fitting), []
+    for begin, slice_of in slices(texts):
+        text, bucket, weight = _bag(slice_of)
+        some = clear[bucket] & fitting[text + begin]
+        parts.append((text[some] + begin, bucket[some], weight[some]))
+    text, bucket, weight = (np.concatenate(x) for x in zip(*parts))
+    used, bucket = np.unique(bucket, return_inverse=True)
 
     random = np.random.default_rng(seed)
     table = random.normal(0, 0.01, (DIMENSIONS, len(used)))
@@ -158,7 +165,8 @@ def train(
     values = np.zeros(BUCKETS)
     values[used] = (softmax[:, 1] - softmax[:, 0]) @ table
     model = Model(values)
-    model.slope, model.offset = calibrate(model.margins(Texts(texts))[~fitting], labels[~fitting], share)
+    margins = np.concatenate([model.margins(some) for _, some in slices(texts)])
+    model.slope, model.offset = calibrate(margins[~fitting], labels[~fitting], share)
     return model
 
 
