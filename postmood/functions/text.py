@@ -95,7 +95,8 @@ def strip_markup(c: Column | str) -> Column:
 
 def _code_point(n: Column) -> Column:
     """The one-character string for code point ``n`` (any valid value)."""
-    return F.decode(F.unhex(F.lpad(F.hex(n), 8, "0")), "UTF-32")
+    # The decoder would take U+FEFF for a byte-order mark and drop it.
+    return F.when(n == 0xFEFF, F.lit("\uFEFF")).otherwise(F.decode(F.unhex(F.lpad(F.hex(n), 8, "0")), "UTF-32"))
 
 
 def _valid_code_point(n: Column) -> Column:
@@ -106,9 +107,9 @@ def _decode_piece(p: Column, names: Column) -> Column:
     is_ref = p.startswith("&") & p.endswith(";") & (F.length(p) > 2)
     is_hex = is_ref & (p.startswith("&#x") | p.startswith("&#X"))
     is_dec = is_ref & p.startswith("&#") & ~is_hex
-    body = F.substring(p, 3, 1 << 20)  # after '&#'
+    body = F.substring(p, 3, F.length(p))  # after '&#'
     body = F.substring(body, 1, F.length(body) - 1)  # drop ';'
-    hex_digits = F.regexp_replace(F.substring(body, 2, 1 << 20), "^0+", "")
+    hex_digits = F.regexp_replace(F.substring(body, 2, F.length(body)), "^0+", "")
     dec_digits = F.regexp_replace(body, "^0+", "")
     hex_value = F.when(
         (F.length(hex_digits) > 0) & (F.length(hex_digits) <= 6),

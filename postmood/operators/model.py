@@ -20,8 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postmood import storage
-from postmood.operators.features import NUM_FEATURES
-from postmood.operators.features import MIN_DOC_FREQ  
+from postmood.operators.features import MIN_DOC_FREQ, NUM_FEATURES
 
 TEXT_COL = "cleaned_tweets"
 LABEL_COL = "cleaned_sentiment"
@@ -119,7 +118,9 @@ def score_with_batch_idf(model: PipelineModel, df: DataFrame) -> DataFrame:
     tok, htf, idf, _, lr = model.stages
     batch_idf = IDF(inputCol="tf", outputCol="features", minDocFreq=idf.getMinDocFreq())
     featurised = htf.transform(tok.transform(df))
-    weighted = batch_idf.fit(featurised).transform(featurised)
+    if not featurised.isEmpty():  # without rows there is nothing to refit, nor to score
+        idf = batch_idf.fit(featurised)
+    weighted = idf.transform(featurised)
     scored = lr.transform(weighted)
     p1 = (
         F.element_at(vector_to_array("probability"), pos + 1) if pos is not None else F.lit(None).cast("double")
@@ -131,14 +132,16 @@ def score_with_batch_idf(model: PipelineModel, df: DataFrame) -> DataFrame:
 
 
 def coefficients(spark: SparkSession, model: PipelineModel) -> DataFrame:
-    """The classifier's non-zero weights: ``(bucket, coefficient)`` with a
-    null bucket for the intercept. At most 65,537 rows (binary model)."""
-    lr = model.stages[-1]
-    vec = lr.coefficients.toArray() if lr.numClasses == 2 else lr.coefficientMatrix.toArray()[0]
-    rows = [(int(i), float(v)) for i, v in enumerate(vec) if v != 0.0]
-    icpt = lr.intercept if lr.numClasses == 2 else float(lr.interceptVector[0])
-    rows.append((None, float(icpt)))
-    return spark.createDataFrame(rows, "bucket int, coefficient double")
+    """The classifier's non-zero weights: ``(label, bucket, coefficient)`` with
+    a null bucket for the intercept. With two labels the weights are those for
+    the label with index 1 against the other; with more, each has its own."""
+    lr, labels = model.stages[-1], Labels.of(model).values
+    named = labels[1:] if lr.numClasses == 2 else labels
+    rows = []
+    for label, weights, intercept in zip(named, lr.coefficientMatrix.toArray(), lr.interceptVector.toArray()):
+        rows += [(label, int(i), float(weights[i])) for i in weights.nonzero()[0]]
+        rows.append((label, None, float(intercept)))
+    return spark.createDataFrame(rows, "label int, bucket int, coefficient double")
 
 
 def save(model: PipelineModel, path: str) -> None:

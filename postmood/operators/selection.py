@@ -149,19 +149,25 @@ def most_recent(df: DataFrame, n: int = 1000, ts_col: str = "created_at") -> Dat
     return df.orderBy(*order).limit(n)
 
 
-def flatten_posts(df: DataFrame, missing_location: str = "None") -> DataFrame:
-    """Flatten archived posts into the eight text columns of the landing
-    format. A null author location is written as ``missing_location``."""
-    return df.select(
+def flat_columns(missing_location: str = "None") -> list[Column]:
+    """The eight text columns of the landing format. ``created_at`` is written
+    as stored, whatever the session's time zone."""
+    return [
         F.col("id").cast("string").alias("id"),
-        F.date_format("created_at", "yyyy-MM-dd HH:mm:ss").alias("created_at"),
+        F.substring(F.col("created_at").cast("timestamp_ntz").cast("string"), 1, 19).alias("created_at"),
         F.col("text").alias("tweet"),
         F.col("source"),
         F.col("user.id").cast("string").alias("user_id"),
         F.col("user.name").alias("user_name"),
         F.col("user.screen_name").alias("user_screen_name"),
         F.coalesce(F.col("user.location"), F.lit(missing_location)).alias("user_location"),
-    )
+    ]
+
+
+def flatten_posts(df: DataFrame, missing_location: str = "None") -> DataFrame:
+    """Flatten archived posts into the eight text columns of the landing
+    format. A null author location is written as ``missing_location``."""
+    return df.select(*flat_columns(missing_location))
 
 
 def conform(df: DataFrame, schema=schemas.CLEAN_POST) -> DataFrame:

@@ -17,8 +17,8 @@ OK = "ok"
 QUARANTINED = "quarantined"
 
 # A decimal id: 1 to 20 ASCII digits, leading zeros allowed, no padding.
-ID_PATTERN = r"^[0-9]{1,20}$"
-TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]$"
+ID_PATTERN = r"^[0-9]{1,20}\z"
+TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z"
 
 # Labels the corpus is allowed to carry: 0 negative, 4 positive.
 KNOWN_LABELS = (0, 4)

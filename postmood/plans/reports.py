@@ -175,7 +175,10 @@ def idf_scope_disagreement(model, posts: DataFrame) -> DataFrame:
     labels = mdl.Labels.of(model)
     feats = htf.transform(tok.transform(posts))
     train_w = idf.transform(feats)
-    batch_model = IDF(inputCol="tf", outputCol="features_batch", minDocFreq=idf.getMinDocFreq()).fit(feats)
+    if feats.isEmpty():  # no weights to refit
+        batch_model = idf.copy().setOutputCol("features_batch")
+    else:
+        batch_model = IDF(inputCol="tf", outputCol="features_batch", minDocFreq=idf.getMinDocFreq()).fit(feats)
     both = batch_model.transform(train_w)
     first = lr.copy().setPredictionCol("pred_train").setProbabilityCol("prob_train").setRawPredictionCol("raw_train")
     second = (
@@ -251,7 +254,7 @@ def train_rows(prepared: DataFrame) -> DataFrame:
 def tf_idf_features(prepared: DataFrame) -> DataFrame:
     """Per bucket over the train rows: doc_freq and idf."""
     rows = train_rows(prepared).select(feat.words_of("cleaned_tweets").alias("words"))
-    return feat.tf_idf_table(rows.persist())
+    return feat.tf_idf_table(rows)
 
 
 def index_labels(prepared: DataFrame) -> DataFrame:

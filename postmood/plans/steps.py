@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postmood import schemas
+from postmood import schemas, storage
 from postmood.functions import text as tx
 from postmood.operators import features as feat
 from postmood.operators import model as mdl
@@ -144,9 +144,12 @@ def run_train_logistic_classifier(spark, tables_dir):
 
 
 def run_train_and_score_posts(spark, tables_dir):
-    model, _ = training.model_for_tables(spark, tables_dir)
-    posts = cleaning.complete_cleaned_posts(training.landed_table(spark, tables_dir))
-    return training.prediction_report(mdl.score(model, posts))
+    """Write both cleaned folders, then train, score and write the predictions
+    from those folders, all in a new run folder."""
+    root = storage.run_folder(spark, "train_and_score_posts")
+    files.write_csv(training.prepare_training_data(_corpus(spark, tables_dir)), f"{root}/training")
+    files.write_csv(cleaning.clean_incoming_posts(training.landed_table(spark, tables_dir)), f"{root}/incoming")
+    return training.run_train_and_score(spark, f"{root}/training", f"{root}/incoming", f"{root}/model", f"{root}/predictions")
 
 
 def run_score_with_saved_model(spark, tables_dir):
@@ -157,8 +160,6 @@ def run_score_with_saved_model(spark, tables_dir):
 
 def run_prepare_training_data(spark, tables_dir):
     """Prepare the corpus into a new CSV run folder; the folder read back."""
-    from postmood import storage
-
     out = storage.run_folder(spark, "prepare_training_data")
     files.write_csv(training.prepare_training_data(_corpus(spark, tables_dir)), out)
     return files.read_csv_typed(spark, out, schemas.CLEAN_TRAINING)
@@ -166,8 +167,6 @@ def run_prepare_training_data(spark, tables_dir):
 
 def run_csv_round_trip(spark, tables_dir):
     """Write ``landed_posts`` as a CSV folder and read it back unchanged."""
-    from postmood import storage
-
     out = storage.run_folder(spark, "csv_round_trip")
     files.write_csv(training.landed_table(spark, tables_dir), out)
     return files.read_csv_typed(spark, out, schemas.RAW_POST)

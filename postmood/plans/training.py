@@ -40,9 +40,9 @@ def prepare_training_data(raw: DataFrame, fraction: float = 0.5, seed=0) -> Data
     """Keyed half sample of the corpus with ``cleaned_tweets`` and
     ``cleaned_sentiment``. Sampling runs before the costly cleaner."""
     sampled = sampling.sample_by_key(raw.select(*schemas.RAW_TRAINING_COLUMNS), fraction, seed, "id")
-    return sampled.withColumn("cleaned_tweets", clean_text("tweet")).withColumn(
-        "cleaned_sentiment", remap_labels("sentiment")
-    )
+    # A generated column: later filters on it don't run the cleaner again.
+    cleaned = sampled.select("*", F.explode(F.array(clean_text("tweet"))).alias("cleaned_tweets"))
+    return cleaned.withColumn("cleaned_sentiment", remap_labels("sentiment"))
 
 
 def run_prepare_training(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
@@ -130,14 +130,15 @@ def score_with_saved_model(spark: SparkSession, model_path: str, cleaned_posts:
 
 # -- the model of a set of tables --------------------------------------------
 
-_MODELS: dict[str, str] = {}
+_MODELS: dict[tuple, str] = {}
 
 
 def model_for_tables(spark: SparkSession, tables_dir: str) -> tuple[PipelineModel, str]:
     """The sentiment model trained on ``training_posts`` of ``tables_dir``,
     fitted once per process and saved under the shared checkpoint folder;
-    later queries over the same tables load it instead of refitting."""
-    key = tables_dir.rstrip("/")
+    later queries load it instead of refitting while the table's files stay
+    the same."""
+    key = storage.version(spark, f"{tables_dir.rstrip('/')}/training_posts.parquet")
     path = _MODELS.get(key)
     if path and storage.is_complete(spark, path):
         return mdl.load(spark, path), path

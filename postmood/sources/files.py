@@ -9,12 +9,16 @@ is kept and readers accept quoted newlines. Schemas are always declared.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from postmood import schemas
 
+log = logging.getLogger(__name__)
+
 NULL_MARKER = "\\N"
 
 # Options shared by writers and readers of the lossless CSV format.
@@ -27,6 +31,8 @@ CSV_WRITE = {
 CSV_READ = {
     **CSV_COMMON,
     "multiLine": "true",
+    # Else the first line break found decides, even one inside a quoted field.
+    "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "mode": "PERMISSIVE",
@@ -36,27 +42,16 @@ CORRUPT_COLUMN = "_corrupt_record"
 ARCHIVE_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss[.SSSSSS]"
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan that Spark can only split into fewer tasks than there
-    are cores (a file of one large row group) over all cores. A scan of a
-    large table already has enough splits and is returned as it is, so no
-    shuffle is added at scale."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def read_table(spark: SparkSession, tables_dir: str, name: str, schema: T.StructType | None = None) -> DataFrame:
     """Read one Parquet table ``<tables_dir>/<name>.parquet`` (with a declared
-    schema when given), spread over all cores."""
+    schema when given)."""
     reader = spark.read.schema(schema) if schema is not None else spark.read
-    return spread(reader.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet"))
+    return reader.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
 def read_archive_parquet(spark: SparkSession, path: str) -> DataFrame:
     """Read archived posts stored as Parquet with the declared nested schema."""
-    return spread(spark.read.schema(schemas.POST_ARCHIVE).parquet(path))
+    return spark.read.schema(schemas.POST_ARCHIVE).parquet(path)
 
 
 def read_post_archive(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
@@ -84,6 +79,15 @@ def read_post_archive(spark: SparkSession, path: str) -> tuple[DataFrame, DataFr
     return posts, rejected
 
 
+def read_archive_lines(spark: SparkSession, path: str, rejected_path: str) -> DataFrame:
+    """Read archived posts from JSON-lines files; lines that do not parse are
+    written to ``rejected_path`` as they are, and their number is logged."""
+    posts, rejected = read_post_archive(spark, path)
+    rejected.write.text(rejected_path)
+    log.info("%d lines did not parse, see %s", spark.read.text(rejected_path).count(), rejected_path)
+    return posts
+
+
 def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
     """Read CSV with a header and types inferred from the values. Inference
     reads ``007`` as a number, so prefer a declared schema for ids."""
@@ -108,6 +112,6 @@ def spark_csv_reader(spark: SparkSession, schema: T.StructType):
 
 def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Write ``df`` as a CSV folder with a header, replacing the folder by
-    default. Spark commits the folder atomically per job, so a rerun after a
-    stopped write replaces any partial output."""
+    default. Spark removes the old folder first and marks the new one complete
+    at the end, so a rerun after a stopped write replaces any partial output."""
     df.write.options(**CSV_WRITE).csv(path, header=True, mode=mode)

@@ -3,8 +3,8 @@
 Jobs that must write (landing folders, models, checkpoints) take explicit
 paths. The table-level entry points, which only get a session and the input
 folder, put their outputs under the cluster's shared checkpoint folder, read
-from ``spark.checkpoint.dir``; nothing is ever written to a machine-local
-temporary folder.
+from ``spark.checkpoint.dir``. Only a session on a single machine may leave
+that unset; it gets a scratch folder of its own.
 """
 
 from __future__ import annotations
@@ -53,6 +53,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def version(spark: SparkSession, path: str) -> tuple:
+    """The files at ``path`` with their sizes and times: equal as long as
+    nothing there was written anew."""
+    fs, p = _fs(spark, path)
+    return tuple((s.getPath().toString(), s.getLen(), s.getModificationTime()) for s in fs.listStatus(p))
+
+
 def is_complete(spark: SparkSession, folder: str) -> bool:
     """True when a Spark write into ``folder`` finished (its ``_SUCCESS``
     marker is present). A folder left by a stopped write has no marker."""

@@ -21,6 +21,7 @@ import datetime as dt
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from postmood import schemas, storage
 from postmood.functions.text import clean_text, mentions_keyword
@@ -30,8 +31,6 @@ from postmood.operators import validation as val
 from postmood.sources import files
 
 BATCH_COL = "batch_id"
-# Captures trail writing by at most eight days; the watermark allows nine.
-LATENESS = "9 days"
 
 
 def archive_stream(spark: SparkSession, input_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -59,10 +58,17 @@ def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     )
 
 
-def _read_batches(spark: SparkSession, path: str, schema) -> DataFrame:
+def _batches(spark: SparkSession, path: str, schema) -> DataFrame:
+    """All batches written to ``path``, with their number. The schema is
+    declared, so batches without rows, or none at all, can be read too."""
+    declared = spark.createDataFrame([], schema).schema.add(BATCH_COL, T.LongType())
     if not storage.exists(spark, path):
-        return spark.createDataFrame([], schema)
-    return spark.read.parquet(path).drop(BATCH_COL)
+        return spark.createDataFrame([], declared)
+    return spark.read.schema(declared).parquet(path)
+
+
+def _read_batches(spark: SparkSession, path: str, schema) -> DataFrame:
+    return _batches(spark, path, schema).drop(BATCH_COL)
 
 
 # -- stateless: clean every capture -------------------------------------------
@@ -97,7 +103,7 @@ class FirstArrivals:
         firsts = sel.first_capture(batch.select(*schemas.POST_ARCHIVE.names))
         if storage.exists(spark, self.firsts_dir):
             span = batch.agg(F.min("created_at").alias("lo"), F.max("created_at").alias("hi")).first()
-            seen = spark.read.parquet(self.firsts_dir).filter(F.col(BATCH_COL) < batch_id)
+            seen = _batches(spark, self.firsts_dir, schemas.POST_ARCHIVE).filter(F.col(BATCH_COL) < batch_id)
             in_span = F.col("created_at").isNull()
             if span["lo"] is not None:
                 in_span = in_span | F.col("created_at").between(
@@ -107,7 +113,7 @@ class FirstArrivals:
             firsts = firsts.join(seen_ids, "id", "left_anti")
         _write_batch(firsts, self.firsts_dir, batch_id)
         if self.emit is not None:
-            written = spark.read.parquet(self.firsts_dir).filter(F.col(BATCH_COL) == batch_id).drop(BATCH_COL)
+            written = _batches(spark, self.firsts_dir, schemas.POST_ARCHIVE).filter(F.col(BATCH_COL) == batch_id).drop(BATCH_COL)
             self.emit(written, batch_id)
 
 
@@ -197,54 +203,41 @@ def hourly_keyword_volume(
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Distinct posts mentioning ``keyword`` per hour written, updated as
-    late captures arrive.
+    captures arrive, however late.
 
-    The watermark on created_at allows the archive's full capture lag, so no
-    capture is ever dropped as late; copies of a post are removed by a
-    streaming de-duplication on (id, created_at) whose state expires with the
-    watermark. Each batch's updated hours are written to its own partition;
-    the current count of an hour is the one from its latest batch.
+    Each batch adds the hour and id of its matching posts to ``<output>/hits``
+    and then counts the hours that it touched anew, over all hits so far, into
+    ``<output>/counts``. The current count of an hour is the one from its latest
+    batch. No state expires, so no capture comes too late to be counted.
     """
-    stream = archive_stream(spark, input_dir, max_files_per_trigger)
-    # Event time must be a TIMESTAMP: read the stored wall-clock time as UTC
-    # so hours are exact whatever the session time zone.
-    hits = (
-        stream.filter(F.col("created_at").isNotNull() & mentions_keyword("text", keyword))
-        .select("id", _as_utc_instant(F.col("created_at")).alias("event_time"))
-        .withWatermark("event_time", LATENESS)
-        .dropDuplicates(["id", "event_time"])
+    root = output_dir.rstrip("/")
+    hits = archive_stream(spark, input_dir, max_files_per_trigger).filter(
+        F.col("created_at").isNotNull() & mentions_keyword("text", keyword)
     )
-    counts = hits.groupBy(F.window("event_time", "1 hour")).agg(F.count(F.lit(1)).alias("posts"))
-    updates = counts.select(_as_wall_clock(F.col("window.start")).alias("window_start"), "posts")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        _write_batch(batch, output_dir, batch_id)
+        _write_batch(batch.distinct(), f"{root}/hits", batch_id)
+        known = _batches(batch.sparkSession, f"{root}/hits", HITS).filter(F.col(BATCH_COL) <= batch_id)
+        touched = known.filter(F.col(BATCH_COL) == batch_id).select("window_start").distinct()
+        counts = known.join(touched, "window_start", "left_semi").groupBy("window_start")
+        _write_batch(counts.agg(F.countDistinct("id").alias("posts")), f"{root}/counts", batch_id)
 
-    _run(updates.writeStream.outputMode("update").foreachBatch(write), checkpoint_dir)
+    _run(hits.select(_hour(F.col("created_at")).alias("window_start"), "id").writeStream.foreachBatch(write), checkpoint_dir)
     return current_hourly_counts(spark, output_dir)
 
 
-def _epoch():
-    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-
-
-def _as_utc_instant(ntz):
-    """A wall-clock timestamp read as a UTC instant."""
-    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", _epoch(), ntz))
+HITS = "window_start timestamp_ntz, id bigint"
 
 
-def _as_wall_clock(instant):
-    """The UTC wall-clock time of an instant, without time zone."""
-    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), _epoch())
+def _hour(ntz):
+    """The start of a wall-clock time's hour, whatever the session time zone."""
+    return F.concat(F.substring(ntz.cast("string"), 1, 13), F.lit(":00:00")).cast("timestamp_ntz")
 
 
 def current_hourly_counts(spark: SparkSession, output_dir: str) -> DataFrame:
-    """The latest count of each hour across the update batches."""
-    if not storage.exists(spark, output_dir):
-        return spark.createDataFrame([], "window_start timestamp_ntz, posts bigint")
-    updates = spark.read.parquet(output_dir)
-    latest = updates.groupBy("window_start").agg(F.max_by("posts", BATCH_COL).alias("posts"))
-    return latest.select(F.col("window_start").cast("timestamp_ntz"), F.col("posts").cast("bigint"))
+    """The latest count of each hour across the batches."""
+    counts = _batches(spark, f"{output_dir.rstrip('/')}/counts", "window_start timestamp_ntz, posts bigint")
+    return counts.groupBy("window_start").agg(F.max_by("posts", BATCH_COL).alias("posts"))
 
 
 # -- landed files ----------------------------------------------------------------
