@@ -125,18 +125,21 @@ def training_label_counts(corpus: DataFrame) -> DataFrame:
 # -- model reports --------------------------------------------------------------
 
 
-def sentiment_share_by_day(archive: DataFrame, model) -> DataFrame:
-    """Daily share of English posts (one per id, non-empty cleaned text) that
-    the model calls positive."""
+def _scored_english(archive: DataFrame, model) -> DataFrame:
+    """English posts with a time and non-empty cleaned text, one per id from
+    its latest capture, scored by the model."""
     latest = sel.latest_capture(
         archive.filter((F.col("lang") == "en") & F.col("created_at").isNotNull()).select(
-            "id", "captured_at", "created_at", "text"
+            "id", "captured_at", "created_at", "text", F.col("user.id").alias("user_id")
         )
     )
-    posts = sel.with_nonempty(latest, "cleaned_tweets", clean_text("text"))
-    scored = mdl.score(model, posts)
+    return mdl.score(model, sel.with_nonempty(latest, "cleaned_tweets", clean_text("text")))
+
+
+def _positive_share(scored: DataFrame, group) -> DataFrame:
+    """Posts, those called positive and their share, for each group."""
     return (
-        scored.groupBy(F.to_date("created_at").alias("day"))
+        scored.groupBy(group)
         .agg(
             F.count(F.lit(1)).alias("posts"),
             F.count(F.when(F.col("predicted_sentiment") == 1, 1)).alias("positive"),
@@ -145,6 +148,29 @@ def sentiment_share_by_day(archive: DataFrame, model) -> DataFrame:
     )
 
 
+def sentiment_share_by_day(archive: DataFrame, model) -> DataFrame:
+    """Daily share of English posts that the model calls positive."""
+    return _positive_share(_scored_english(archive, model), F.to_date("created_at").alias("day"))
+
+
+def author_sentiment_profile(archive: DataFrame, model) -> DataFrame:
+    """Share of each author's English posts that the model calls positive, to
+    spot automated accounts that skew the daily shares."""
+    return _positive_share(_scored_english(archive, model), F.col("user_id"))
+
+
+def capture_request_overlap(archive: DataFrame, requests: DataFrame) -> DataFrame:
+    """For each pair of saved searches that capture a post in common: how many
+    they share and how many each captured, to prune redundant searches."""
+    hits = capture.capture_all_requests(archive, requests).select("request_id", "id").checkpoint()
+    sizes = hits.groupBy("request_id").agg(F.count(F.lit(1)).alias("posts"))
+    side = lambda name: hits.select(F.col("request_id").alias(f"request_{name}"), "id")
+    size = lambda name: sizes.select(F.col("request_id").alias(f"request_{name}"), F.col("posts").alias(f"posts_{name}"))
+    shared = side("a").join(side("b"), "id").filter("request_a < request_b").groupBy("request_a", "request_b")
+    found = shared.agg(F.count(F.lit(1)).alias("shared")).join(size("a"), "request_a").join(size("b"), "request_b")
+    return found.select("request_a", "request_b", "shared", "posts_a", "posts_b")
+
+
 def sentiment_by_request(archive: DataFrame, requests: DataFrame, model) -> DataFrame:
     """Per saved search: captured posts with non-empty cleaned text, those
     the model calls positive, and their share (null with no posts)."""
@@ -337,6 +363,16 @@ def run_sentiment_share_by_day(spark, tables_dir):
     return sentiment_share_by_day(_archive(spark, tables_dir), model)
 
 
+def run_author_sentiment_profile(spark, tables_dir):
+    model, _ = training.model_for_tables(spark, tables_dir)
+    return author_sentiment_profile(_archive(spark, tables_dir), model)
+
+
+def run_capture_request_overlap(spark, tables_dir):
+    storage.shared_folder(spark)
+    return capture_request_overlap(_archive(spark, tables_dir), files.read_table(spark, tables_dir, "search_requests"))
+
+
 def run_sentiment_by_request(spark, tables_dir):
     model, _ = training.model_for_tables(spark, tables_dir)
     return sentiment_by_request(

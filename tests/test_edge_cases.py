@@ -98,6 +98,16 @@ def test_searches_for_symbols_match_like_any_other(spark):
     assert sorted(tuple(r) for r in found) == [(1, "1"), (2, "4"), (3, "4"), (4, "1"), (4, "2")]
 
 
+def test_overlap_counts_shared_captures(spark):
+    posts = archive(spark, post(1, "good health"), post(2, "good"), post(3, "else"))
+    day = [dt.date(2018, 3, 1), dt.date(2018, 4, 1), None, None, None, None, 10, 1]
+    requests = spark.createDataFrame(
+        [(1, "good", *day), (2, "health", *day), (3, "else", *day)],
+        "request_id bigint, keyword string, since date, until date, lat double, lon double, radius_km double, lang string, page_size int, pages int",
+    )
+    assert [tuple(r) for r in reports.capture_request_overlap(posts, requests).collect()] == [(1, 2, 1, 2, 1)]
+
+
 @pytest.fixture(scope="module")
 def corpus(spark):
     texts = {0: "bad awful sad", 4: "good great happy", 2: "plain even middling"}
