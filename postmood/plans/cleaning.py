@@ -9,7 +9,6 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from postmood import schemas, storage
 from postmood.functions.text import clean_text
