@@ -50,14 +50,20 @@ def _at_most_twice(values: np.ndarray) -> np.ndarray:
     return values[keep]
 
 
-def _send(size: int, ranges: int):
-    width = (1 << 64) // ranges + 1
+def _by_range(values: np.ndarray, ranges: int) -> list[tuple[int, np.ndarray]]:
+    """Sorted hashes cut into equal ranges of their upper 32 bits: the number of
+    each range that has any, and its hashes. Empty ranges cost nothing, however
+    many there are."""
+    own = (values >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32)
+    begins = np.flatnonzero(np.append(True, own[1:] != own[:-1])) if len(own) else np.zeros(0, np.int64)
+    return list(zip(own[begins].tolist(), np.split(values, begins[1:])))
+
 
+def _send(size: int, ranges: int):
     def send(shard: tuple[pa.Scalar], docs: pa.Table) -> pa.Table:
         found = [hashes[inside] for batch in chunks(docs.to_batches()) for hashes, inside, _ in [_windows(batch, size)]]
         values = _at_most_twice(np.concatenate([np.zeros(0, np.uint64), *found]))
-        cuts = np.searchsorted(values, np.array([width * at for at in range(1, ranges)], np.uint64))
-        parts = [(at, part.tobytes()) for at, part in enumerate(np.split(values, cuts)) if len(part)]
+        parts = [(at, part.tobytes()) for at, part in _by_range(values, ranges)]
         return pa.table(
             {
                 "range": pa.array([at for at, _ in parts], pa.int64()),

@@ -77,6 +77,15 @@ def test_random_repeats_match_counting_every_window(spark):
         assert found[at]["kept"] == " ".join(w for i, w in enumerate(own) if i not in gone)
 
 
+def test_hashes_go_to_the_range_that_owns_them():
+    values = np.sort(np.random.default_rng(3).integers(0, 1 << 64, 500, np.uint64))
+    for ranges in (1, 7, 1_000_000):
+        parts = repeats._by_range(values, ranges)
+        assert np.concatenate([part for _, part in parts]).tolist() == values.tolist()
+        assert [at for at, part in parts for _ in part] == [int(x >> 32) * ranges >> 32 for x in values.tolist()]
+    assert repeats._by_range(values[:0], 7) == []
+
+
 def test_contamination_marks_every_window_of_an_item(spark):
     pick = random.Random(3)
     long, short = words(30, 1), words(4, 2)
