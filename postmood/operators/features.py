@@ -19,9 +19,6 @@ from pyspark.sql import functions as F
 NUM_FEATURES = 1 << 16
 MIN_DOC_FREQ = 5
 
-# The storage form of an MLlib vector (type 0 sparse, 1 dense).
-_VECTOR_FORM = "struct<v:struct<type:tinyint,size:int,indices:array<int>,values:array<double>>>"
-
 
 def tokenize(c: Column | str) -> Column:
     """Lower-case and split at each white-space character, like MLlib's
@@ -43,10 +40,9 @@ def words_of(c: Column | str) -> Column:
 
 
 def vector_entries(c: Column | str) -> Column:
-    """The ``indices`` and ``values`` of an MLlib vector column as plain
-    arrays (through the vector's storage struct, all JVM-side)."""
-    c = F.col(c) if isinstance(c, str) else c
-    return F.from_json(F.to_json(F.struct(c.alias("v"))), _VECTOR_FORM)["v"]
+    """The ``indices`` and ``values`` of a sparse MLlib vector column, as plain
+    arrays."""
+    return F.unwrap_udt(c)
 
 
 def hashed(df: DataFrame, words_col: str = "words", out: str = "tf", num_features: int = NUM_FEATURES) -> DataFrame:

@@ -11,6 +11,8 @@ dynamic partition overwrite, never the whole table.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -34,10 +36,12 @@ def with_created_date(df: DataFrame) -> DataFrame:
 def write_partitioned_by_day(archive: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Write the archive as Parquet with one folder per ``created_date``
     (null dates in their own folder). With dynamic partition overwrite,
-    rewriting some dates replaces only those dates' folders. Rows are not
-    shuffled by date first: a busy day would land in one task."""
+    rewriting some dates replaces only those dates' folders. Rows are brought
+    together by date first, so a date has few files; Spark splits busy dates
+    among several tasks."""
     (
         with_created_date(archive)
+        .hint("rebalance", F.col(DATE_COL))
         .write.mode(mode)
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(DATE_COL)
@@ -57,6 +61,13 @@ def merge_day(spark: SparkSession, table_path: str, day_rows: DataFrame, staging
     its id when its ``captured_at`` is later, and is inserted when the id is
     new. Only the partitions of the dates the captures were written on are
     read and rewritten. Merging the same captures again changes nothing."""
+    stage_merge(spark, table_path, day_rows, staging_path)
+    apply_staged(spark, table_path, staging_path)
+
+
+def stage_merge(spark: SparkSession, table_path: str, day_rows: DataFrame, staging_path: str) -> None:
+    """Write the partitions that captures touch, as they are after the merge, to
+    ``staging_path``; the table cannot be read and overwritten by one job."""
     incoming = with_created_date(sel.latest_capture(day_rows.select(*schemas.POST_ARCHIVE.names)))
     dates = [r[0] for r in incoming.select(DATE_COL).distinct().collect()]
     if storage.exists(spark, table_path):
@@ -69,17 +80,22 @@ def merge_day(spark: SparkSession, table_path: str, day_rows: DataFrame, staging
         merged = sel.latest_capture(touched.unionByName(incoming))
     else:
         merged = incoming
-    # Stage first: the table cannot be read and overwritten by one job.
-    merged.write.mode("overwrite").partitionBy(DATE_COL).parquet(staging_path)
-    write_partitioned_by_day(
-        read_partitioned_by_day(spark, staging_path).drop(DATE_COL), table_path
-    )
+    merged.write.mode("overwrite").parquet(staging_path)
+
+
+def apply_staged(spark: SparkSession, table_path: str, staging_path: str) -> None:
+    """Replace the table's partitions by the staged ones. Doing so again after a
+    stop halfway gives the same table."""
+    write_partitioned_by_day(read_partitioned_by_day(spark, staging_path).drop(DATE_COL), table_path)
 
 
 def upsert_by_capture_day(spark: SparkSession, archive: DataFrame, table_path: str) -> DataFrame:
     """Merge the archive's captures day by day, in capture-date order, into
     the keyed table at ``table_path``. Each merged day leaves a marker, so a
-    stopped run resumes at the first day not yet merged. Returns the table."""
+    stopped run resumes at the first day not yet merged. If it stopped while
+    partitions were being replaced, rows may be missing from the table; they are
+    all in the day's complete staging folder, which is then applied again
+    instead of merging anew. Returns the table."""
     days = sorted(
         r[0] for r in archive.select(F.to_date("captured_at").alias("d")).distinct().collect()
     )
@@ -87,8 +103,11 @@ def upsert_by_capture_day(spark: SparkSession, archive: DataFrame, table_path: s
         marker = f"{table_path.rstrip('/')}/_merged/{day.isoformat()}"
         if storage.exists(spark, marker):
             continue
-        rows = archive.filter(F.to_date("captured_at") == F.lit(day))
-        merge_day(spark, table_path, rows, f"{table_path.rstrip('/')}_staging/{day.isoformat()}")
+        staging = f"{table_path.rstrip('/')}_staging/{day.isoformat()}"
+        if not storage.is_complete(spark, staging):
+            rows = archive.filter(sel.in_window(F.col("captured_at"), day, day + dt.timedelta(days=1)))
+            stage_merge(spark, table_path, rows, staging)
+        apply_staged(spark, table_path, staging)
         storage.mark_complete(spark, marker)
     return read_partitioned_by_day(spark, table_path).drop(DATE_COL)
 

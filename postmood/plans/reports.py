@@ -292,9 +292,11 @@ def index_labels(prepared: DataFrame) -> DataFrame:
 
 def fit_feature_stages(prepared: DataFrame) -> DataFrame:
     """Train and validation rows as weighted bucket lists with their label
-    index. The IDF table has at most 65,536 rows (one per bucket), so it is
-    broadcast whatever the data size."""
-    complete = training.complete_training_rows(prepared)
+    index. The rows are checkpointed once cleaned, as several passes read them.
+    The IDF table has at most 65,536 rows (one per bucket), so it is broadcast
+    whatever the data size."""
+    storage.shared_folder(prepared.sparkSession)
+    complete = training.complete_training_rows(prepared).checkpoint()
     labelled = sampling.split_by_key(complete).filter(F.col("split").isin("train", "validation"))
     labelled = labelled.withColumn("words", feat.words_of("cleaned_tweets"))
     train = labelled.filter(F.col("split") == "train")
@@ -421,11 +423,9 @@ def run_validate_landed_posts(spark, tables_dir):
 
 
 def run_validate_training_rows(spark, tables_dir):
-    """Validate ``training_posts``, writing quarantined rows with their
-    reason to a separate folder."""
+    """Validate ``training_posts``, writing accepted rows and quarantined rows
+    (with their reason) to separate folders; returns all rows read back."""
     root = storage.run_folder(spark, "validate_training_rows")
     corpus = files.read_table(spark, tables_dir, "training_posts", schemas.RAW_TRAINING)
-    validated = val.validate_training(corpus).persist()
-    val.quarantined(validated).write.mode("overwrite").parquet(f"{root}/quarantine")
-    return validated
+    return val.write_validated(spark, val.validate_training(corpus), f"{root}/accepted", f"{root}/quarantine")
 

@@ -11,7 +11,9 @@ or written twice.
 are reduced to each id's earliest capture, and ids already seen are removed
 with an anti-join against the first-arrivals folder, restricted to the
 batch's created-at range (all captures of a post share created_at, so an
-earlier capture of a post in this batch can only sit in that range).
+earlier capture of a post in this batch can only sit in that range). Tests on
+fields that all captures of a post share come first, so that only posts that
+may be emitted are remembered.
 """
 
 from __future__ import annotations
@@ -117,8 +119,10 @@ class FirstArrivals:
             self.emit(written, batch_id)
 
 
-def _foreach_first_arrivals(spark, input_dir, checkpoint_dir, firsts_dir, emit, max_files_per_trigger):
+def _foreach_first_arrivals(spark, input_dir, checkpoint_dir, firsts_dir, emit, max_files_per_trigger, wanted=None):
     stream = archive_stream(spark, input_dir, max_files_per_trigger)
+    if wanted is not None:
+        stream = stream.filter(wanted)
     _run(stream.writeStream.foreachBatch(FirstArrivals(firsts_dir, emit)), checkpoint_dir)
 
 
@@ -150,16 +154,11 @@ def stream_capture_posts(
     landed = f"{output_dir.rstrip('/')}/landed"
 
     def emit(firsts: DataFrame, batch_id: int) -> None:
-        hits = firsts.filter(
-            sel.in_window(F.col("created_at"), since, until)
-            & (F.col("lang") == lang)
-            & mentions_keyword("text", keyword)
-            & sel.within_radius(F.col("lat"), F.col("lon"), lat, lon, km)
-        )
-        _write_batch(sel.flatten_posts(hits), landed, batch_id)
+        _write_batch(sel.flatten_posts(sel.filter_radius(firsts, lat, lon, km)), landed, batch_id)
 
+    shared = sel.in_window(F.col("created_at"), since, until) & (F.col("lang") == lang) & mentions_keyword("text", keyword)
     _foreach_first_arrivals(
-        spark, input_dir, checkpoint_dir, f"{output_dir.rstrip('/')}/firsts", emit, max_files_per_trigger
+        spark, input_dir, checkpoint_dir, f"{output_dir.rstrip('/')}/firsts", emit, max_files_per_trigger, shared
     )
     return _read_batches(spark, landed, schemas.RAW_POST).select(*schemas.RAW_POST_COLUMNS)
 
@@ -178,13 +177,12 @@ def stream_score_posts(
     scored_dir = f"{output_dir.rstrip('/')}/scored"
 
     def emit(firsts: DataFrame, batch_id: int) -> None:
-        english = firsts.filter(F.col("lang") == "en").select("id", "created_at", "text")
-        posts = sel.with_nonempty(english, "cleaned_tweets", clean_text("text"))
+        posts = sel.with_nonempty(firsts.select("id", "created_at", "text"), "cleaned_tweets", clean_text("text"))
         scored = mdl.score(model, posts).select("id", "created_at", "p_positive", "predicted_sentiment")
         _write_batch(scored, scored_dir, batch_id)
 
     _foreach_first_arrivals(
-        spark, input_dir, checkpoint_dir, f"{output_dir.rstrip('/')}/firsts", emit, max_files_per_trigger
+        spark, input_dir, checkpoint_dir, f"{output_dir.rstrip('/')}/firsts", emit, max_files_per_trigger, F.col("lang") == "en"
     )
     return _read_batches(
         spark, scored_dir, "id bigint, created_at timestamp_ntz, p_positive double, predicted_sentiment int"
