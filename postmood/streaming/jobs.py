@@ -11,9 +11,7 @@ or written twice.
 are reduced to each id's earliest capture, and ids already seen are removed
 with an anti-join against the first-arrivals folder, restricted to the
 batch's created-at range (all captures of a post share created_at, so an
-earlier capture of a post in this batch can only sit in that range). Tests on
-fields that all captures of a post share come first, so that only posts that
-may be emitted are remembered.
+earlier capture of a post in this batch can only sit in that range).
 """
 
 from __future__ import annotations
@@ -21,7 +19,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -94,15 +92,21 @@ def stream_clean_archive(
 class FirstArrivals:
     """``foreachBatch`` handler that finds the posts first seen in a batch
     (each id's earliest capture, ids seen in earlier batches removed), writes
-    them to ``firsts_dir`` and hands them to ``emit`` for a derived output."""
+    them to ``firsts_dir`` and hands them to ``emit`` for a derived output.
+    Captures that fail the test ``wanted`` are only remembered by id and times:
+    all their other fields are null from the start."""
 
-    def __init__(self, firsts_dir: str, emit=None):
+    def __init__(self, firsts_dir: str, emit=None, wanted: Column | None = None):
         self.firsts_dir = firsts_dir
         self.emit = emit
+        self.wanted = F.lit(True) if wanted is None else wanted
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        firsts = sel.first_capture(batch.select(*schemas.POST_ARCHIVE.names))
+        key = ("id", "created_at", "captured_at")
+        firsts = sel.first_capture(
+            batch.select(*key, *(F.when(self.wanted, F.col(c)).alias(c) for c in schemas.POST_ARCHIVE.names if c not in key))
+        )
         if storage.exists(spark, self.firsts_dir):
             span = batch.agg(F.min("created_at").alias("lo"), F.max("created_at").alias("hi")).first()
             seen = _batches(spark, self.firsts_dir, schemas.POST_ARCHIVE).filter(F.col(BATCH_COL) < batch_id)
@@ -121,9 +125,7 @@ class FirstArrivals:
 
 def _foreach_first_arrivals(spark, input_dir, checkpoint_dir, firsts_dir, emit, max_files_per_trigger, wanted=None):
     stream = archive_stream(spark, input_dir, max_files_per_trigger)
-    if wanted is not None:
-        stream = stream.filter(wanted)
-    _run(stream.writeStream.foreachBatch(FirstArrivals(firsts_dir, emit)), checkpoint_dir)
+    _run(stream.writeStream.foreachBatch(FirstArrivals(firsts_dir, emit, wanted)), checkpoint_dir)
 
 
 def stream_dedupe_posts(
@@ -156,9 +158,9 @@ def stream_capture_posts(
     def emit(firsts: DataFrame, batch_id: int) -> None:
         _write_batch(sel.flatten_posts(sel.filter_radius(firsts, lat, lon, km)), landed, batch_id)
 
-    shared = sel.in_window(F.col("created_at"), since, until) & (F.col("lang") == lang) & mentions_keyword("text", keyword)
+    wanted = sel.in_window(F.col("created_at"), since, until) & (F.col("lang") == lang) & mentions_keyword("text", keyword)
     _foreach_first_arrivals(
-        spark, input_dir, checkpoint_dir, f"{output_dir.rstrip('/')}/firsts", emit, max_files_per_trigger, shared
+        spark, input_dir, checkpoint_dir, f"{output_dir.rstrip('/')}/firsts", emit, max_files_per_trigger, wanted
     )
     return _read_batches(spark, landed, schemas.RAW_POST).select(*schemas.RAW_POST_COLUMNS)
 

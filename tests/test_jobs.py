@@ -162,13 +162,14 @@ def test_streams_go_on_after_a_stop(spark, tables, tmp_path):
             rows(jobs.stream_score_posts(spark, source, *at("score"), model), "id", "predicted_sentiment"),
         )
 
-    spark.createDataFrame([CAPTURES[0], CAPTURES[2]], schemas.POST_ARCHIVE).write.mode("append").parquet(source)
+    # The first capture of post 7 has no text, so the post is never a hit.
+    spark.createDataFrame([CAPTURES[0], CAPTURES[2], post(7, None)], schemas.POST_ARCHIVE).write.mode("append").parquet(source)
     good, bad = "good great happy health", "bad awful sad"
-    assert run() == ([(1, good), (2, bad)], [(1, HOUR), (2, HOUR)], [("1", "x")], [(1, 1), (2, 0)])
-    again = [CAPTURES[1], CAPTURES[4], post(6, "sad health", captured=HOUR + DAY)]
+    assert run() == ([(1, good), (2, bad), (7, None)], [(1, HOUR), (2, HOUR), (7, HOUR)], [("1", "x")], [(1, 1), (2, 0)])
+    again = [CAPTURES[1], CAPTURES[4], post(6, "sad health", captured=HOUR + DAY), post(7, "good health", captured=HOUR + DAY)]
     spark.createDataFrame(again, schemas.POST_ARCHIVE).write.mode("append").parquet(source)
     clean, once, captured, scored = run()
-    assert clean == [(1, good), (1, good), (2, bad), (3, None), (6, "sad health")]
-    assert once == [(1, HOUR), (2, HOUR), (3, HOUR + DAY), (6, HOUR + DAY)]
+    assert clean == [(1, good), (1, good), (2, bad), (3, None), (6, "sad health"), (7, "good health"), (7, None)]
+    assert once == [(1, HOUR), (2, HOUR), (3, HOUR + DAY), (6, HOUR + DAY), (7, HOUR)]
     assert captured == [("1", "x"), ("6", "x")] and scored == [(1, 1), (2, 0), (6, 0)]
     assert run() == (clean, once, captured, scored)
