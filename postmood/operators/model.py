@@ -144,6 +144,19 @@ def coefficients(spark: SparkSession, model: PipelineModel) -> DataFrame:
     return spark.createDataFrame(rows, "label int, bucket int, coefficient double")
 
 
+def log_odds_by_bucket(model: PipelineModel):
+    """For each bucket, what one more word there adds to the log odds of label 1
+    against label 0, as an array; None if the model lacks either label."""
+    labels, lr, idf = Labels.of(model), model.stages[-1], model.stages[2]
+    good, bad = labels.index_of(1), labels.index_of(0)
+    if good is None or bad is None:
+        return None
+    weights = lr.coefficientMatrix.toArray()
+    if lr.numClasses == 2:  # one row, for the label with index 1
+        return (weights[0] if good == 1 else -weights[0]) * idf.idf.toArray()
+    return (weights[good] - weights[bad]) * idf.idf.toArray()
+
+
 def save(model: PipelineModel, path: str) -> None:
     """Save features, labels and classifier together at ``path``."""
     model.write().overwrite().save(path)

@@ -20,11 +20,13 @@ from postmood.operators import model as mdl
 from postmood.operators import sampling
 from postmood.operators import selection as sel
 from postmood.operators import validation as val
+from postmood.operators.topk import top_k_per_group
 from postmood.plans import capture, cleaning, training
 from postmood.sources import files
 
 TOP_TERMS = 100
 TOP_AUTHORS = 20
+RISING_TERMS = 20
 AUTHORS_RSD = 0.02
 
 
@@ -67,6 +69,35 @@ def top_terms(archive: DataFrame, n: int = TOP_TERMS) -> DataFrame:
     return term_document_frequency(archive).orderBy(F.col("posts").desc(), F.col("word")).limit(n)
 
 
+def rising_terms_by_day(archive: DataFrame, n: int = RISING_TERMS) -> DataFrame:
+    """The ``n`` words a day whose share of posts grew most against the seven days
+    before, ties by word, to suggest new search terms. Days without any post in
+    the week before give no rows."""
+    words = F.array_distinct(feat.words_of("cleaned_text"))
+    # The empty word stands for the post itself, so its count is that of all posts.
+    used = F.explode(F.when(F.size(words) > 0, F.array_append(words, F.lit(""))))
+    posts = cleaning.clean_archive(archive).filter(F.col("created_at").isNotNull())
+    daily = posts.select(F.to_date("created_at").alias("written"), used.alias("word")).groupBy("written", "word").count()
+    # A day's counts belong to that day, and to the week before each of the next seven.
+    later = daily.select("*", F.explode(F.sequence(F.lit(0), F.lit(7))).alias("later"))
+    counts = later.groupBy(F.date_add("written", F.col("later")).alias("day"), "word").agg(
+        F.sum(F.when(F.col("later") == 0, F.col("count")).otherwise(0)).alias("posts"),
+        F.sum(F.when(F.col("later") > 0, F.col("count")).otherwise(0)).alias("before"),
+    )
+    totals = counts.filter((F.col("word") == "") & (F.col("posts") > 0) & (F.col("before") > 0))
+    totals = totals.select("day", F.col("posts").alias("all_posts"), F.col("before").alias("all_before"))
+    exact = lambda name: F.col(name).cast("decimal(19,0)")
+    found = (
+        counts.filter((F.col("word") != "") & (F.col("posts") > 0))
+        .join(totals, "day")
+        .withColumn("growth", exact("posts") * exact("all_before") - exact("before") * exact("all_posts"))
+        .filter("growth > 0")
+    )
+    top = top_k_per_group(found, ["day"], [F.col("growth").desc(), F.col("word").asc()], n, salt_key=F.col("word"))
+    rise = F.col("posts") / F.col("all_posts") - F.col("before") / F.col("all_before")
+    return top.select("day", "word", "posts", "before", rise.alias("rise"))
+
+
 def cleaning_loss_by_source(archive: DataFrame) -> DataFrame:
     """Per posting client: posts, posts emptied by cleaning, posts with no text."""
     posts = cleaning.clean_archive_with_source(archive)
@@ -269,6 +300,20 @@ def evaluate_holdout(spark: SparkSession, prepared: DataFrame, model) -> DataFra
     return spark.createDataFrame(rows, "split string, rows bigint, auc double, accuracy double")
 
 
+def word_sentiment_weights(prepared: DataFrame, model) -> DataFrame:
+    """For each word of the train rows: how many rows use it, and by how much one
+    more of it in a post changes the log odds of label 1 against label 0 (null if
+    the model lacks either label). The weights are one number a bucket, so they
+    are broadcast whatever the data size."""
+    words = train_rows(prepared).select(F.explode(F.array_distinct(feat.words_of("cleaned_tweets"))).alias("word"))
+    counts = feat.word_buckets(words.groupBy("word").agg(F.count(F.lit(1)).alias("train_rows")))
+    weights = mdl.log_odds_by_bucket(model)
+    if weights is None:
+        return counts.select("word", "train_rows", F.lit(None).cast("double").alias("effect"))
+    table = prepared.sparkSession.createDataFrame([(int(at), float(weights[at])) for at in weights.nonzero()[0]], "bucket int, effect double")
+    return counts.join(F.broadcast(table), "bucket", "left").select("word", "train_rows", F.coalesce("effect", F.lit(0.0)).alias("effect"))
+
+
 # -- feature reports ------------------------------------------------------------
 
 
@@ -336,6 +381,15 @@ def run_approx_top_terms(spark, tables_dir):
     return top_terms(_archive(spark, tables_dir))
 
 
+def run_rising_terms_by_day(spark, tables_dir):
+    return rising_terms_by_day(_archive(spark, tables_dir))
+
+
+def run_word_sentiment_weights(spark, tables_dir):
+    model, _ = training.model_for_tables(spark, tables_dir)
+    return word_sentiment_weights(training.prepared_training(spark, tables_dir), model)
+
+
 def run_cleaning_loss_by_source(spark, tables_dir):
     return cleaning_loss_by_source(_archive(spark, tables_dir))
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from postmood import schemas
 from postmood.operators import features as feat
+from postmood.operators import model as mdl
 from postmood.operators import validation
 from postmood.plans import archive, capture, cleaning, reports, steps, training
 from postmood.streaming import jobs
@@ -77,6 +78,25 @@ def test_model_reports(spark, tables):
     assert rows(reports.run_idf_scope_disagreement(spark, tables), "posts") == [(1,)]
 
 
+def test_rising_terms_are_measured_against_the_week_before(spark):
+    texts = [(0, "aa bb"), (0, "aa cc"), (1, "bb bb"), (1, "dd bb"), (1, "1"), (9, "bb")]
+    table = spark.createDataFrame([post(at, text, created=HOUR + days * DAY) for at, (days, text) in enumerate(texts)], schemas.POST_ARCHIVE)
+    day = (HOUR + DAY).date()
+    found = [tuple(r) for r in reports.rising_terms_by_day(table).orderBy("word").collect()]
+    assert found == [(day, "bb", 2, 1, 0.5), (day, "dd", 1, 0, 0.5)]
+    assert rows(reports.rising_terms_by_day(table, 1), "word") == [("bb",)]
+
+
+def test_word_weights_add_up_to_the_log_odds(spark, tables):
+    effects = {r["word"]: r["effect"] for r in reports.run_word_sentiment_weights(spark, tables).collect()}
+    assert set(effects) == set(" ".join(TEXTS.values()).split()) and effects["good"] > 0 > effects["bad"]
+    model, _ = training.model_for_tables(spark, tables)
+    posts = spark.createDataFrame([("good",), ("bad good",), ("sad happy happy",)], "cleaned_tweets string")
+    scored = mdl.score(model, posts).collect()
+    rest = [math.log(r["p_positive"] / (1 - r["p_positive"])) - sum(effects[w] for w in r["cleaned_tweets"].split()) for r in scored]
+    assert max(rest) - min(rest) < 1e-6
+
+
 def test_held_out_rows_are_scored(spark, tables):
     _, validation_rows, test_rows = training.splits(training.prepared_training(spark, tables))
     sizes = {"validation": validation_rows.count(), "test": test_rows.count()}
