@@ -4,11 +4,15 @@ Byte-pair tokenizers cut a text at white space before they look for merges, so
 a word's ids do not depend on its neighbours. A batch repeats most of its
 words; encoding the distinct ones and copying their ids gives the same ids as
 encoding every text, in a fraction of the time.
+
+A tokenizer file can also add tokens, such as an end-of-text mark, that are
+looked for before a text is cut. A text that holds one is encoded whole.
 """
 
 from __future__ import annotations
 
 import os
+import re
 from functools import lru_cache
 
 import numpy as np
@@ -19,6 +23,9 @@ from postmood.llm.text_arrays import Texts, byte_table, hash_spans
 #: Distinct words whose ids a task remembers between batches.
 REMEMBERED = 2_000_000
 
+#: Ids that a task remembers between batches; whole texts can have many each.
+REMEMBERED_IDS = 8 * REMEMBERED
+
 _ASCII_WORD = byte_table(bytes(range(33, 127)))
 _LEADS = byte_table(bytes(range(0xC3, 0xE1)) + bytes(range(0xE4, 0xF5)))
 _TRAILS = byte_table(bytes(range(0x80, 0xC0)))
@@ -46,7 +53,10 @@ class Encoder:
 
     def __init__(self, contents: str):
         self.tokenizer = Tokenizer.from_str(contents)
-        self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
+        added = [x for x in self.tokenizer.get_added_tokens_decoder().values() if x.content]
+        self.added = re.compile(b"|".join(re.escape(x.content.encode()) for x in added)) if added else None
+        # Such tokens can show in a text's normal form that are not in the text.
+        self.always_whole = self.tokenizer.normalizer is not None and any(x.normalized for x in added)
         self.forget()
 
     def forget(self) -> None:
@@ -57,7 +67,7 @@ class Encoder:
 
     def encode(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts one after the other, and how many each has."""
-        cuts = _cuts(texts)
+        cuts = self._without_added(texts, _cuts(texts))
         if not len(cuts):
             return np.zeros(0, np.uint32), np.zeros(len(texts), np.int64)
         ends = np.append(cuts[1:], len(texts.data))
@@ -71,10 +81,24 @@ class Encoder:
         counts = np.diff(np.append(before, len(ids))[np.searchsorted(cuts, texts.offsets)])
         return ids, counts
 
+    def _without_added(self, texts: Texts, cuts: np.ndarray) -> np.ndarray:
+        """The cuts, but only the first in each text that holds an added token."""
+        if self.added is None:
+            return cuts
+        if self.always_whole:
+            whole = np.ones(len(texts), bool)
+        else:
+            raw, bounds = texts.data.tobytes(), texts.offsets.tolist()
+            whole = np.array([self.added.search(raw, a, b) is not None for a, b in zip(bounds, bounds[1:])], bool)
+        if not whole.any():
+            return cuts
+        text = np.searchsorted(texts.offsets, cuts, "right") - 1
+        return cuts[~whole[text] | (cuts == texts.offsets[text])]
+
     def _look_up(self, hashes, data, starts, ends) -> tuple[np.ndarray, np.ndarray]:
         """Where the ids of each distinct word lie in `self.ids`, and how many
         there are; words not seen before are encoded."""
-        if len(self.hashes) > REMEMBERED:
+        if len(self.hashes) > REMEMBERED or len(self.ids) > REMEMBERED_IDS:
             self.forget()
         place = np.searchsorted(self.hashes, hashes)
         known = np.zeros(len(hashes), bool)

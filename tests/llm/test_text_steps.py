@@ -151,6 +151,23 @@ def test_encoding_by_words_equals_encoding_texts(tokenizer):
         assert own == [plain.encode(t or "", add_special_tokens=False).ids for t in texts]
 
 
+@pytest.mark.parametrize("flags", [{}, {"lstrip": True, "rstrip": True}, {"single_word": True}, {"normalized": True}])
+def test_added_tokens_in_a_text_get_their_own_id(tokenizer, flags):
+    from tokenizers import AddedToken, Tokenizer, normalizers
+
+    plain = Tokenizer.from_str(tokenizer)
+    plain.normalizer = normalizers.Lowercase()
+    plain.add_special_tokens([AddedToken("<|end|>", **{"normalized": False} | flags), AddedToken("<|end|>>", normalized=False)])
+    # Made-up texts that hold such marks, whole, in part and across two texts.
+    texts = ["one<|end|>next", "a b <|end|> \n c d", None, "<|end|>", "<|END|> a", "a <|end", "|> b", "", "x<|end|>>y z", *SPACED]
+    made = tokens.Encoder(plain.to_str())
+    for _ in range(2):
+        ids, counts = made.encode(tokens.Texts(pa.array(texts)))
+        own = [x.tolist() for x in np.split(ids, np.cumsum(counts)[:-1])]
+        assert own == [plain.encode(t or "", add_special_tokens=False).ids for t in texts]
+    assert plain.token_to_id("<|end|>") in own[3]
+
+
 def expected_ids(tokenizer, texts):
     from tokenizers import Tokenizer
 
