@@ -5,9 +5,10 @@
    task that owns their range. So a passage in a third of all documents costs
    one or two entries a shard.
 2. A range reports to each shard which of its hashes occur elsewhere too.
-3. Each shard cuts the passages so confirmed from its texts, compiles them into
-   one Aho-Corasick automaton, and streams its documents through that to
-   locate every occurrence.
+3. Each shard looks the confirmed hashes up in its texts. They alone decide
+   which words go: documents often share only a part of a passage, which a search
+   for whole passages would miss. The passages so found are compiled into one
+   Aho-Corasick automaton, which marks their words in the documents that hold any.
 
 The shards' number follows the corpus, so an automaton's size does not.
 
