@@ -9,7 +9,8 @@ word to the whole shared passage.
 Words are runs of ASCII letters, digits and other non-ASCII characters; A-Z
 count as a-z. An item shorter than WINDOW is one passage of its own length.
 Texts that are null have no words. An item without an id still marks words but
-is not listed. Repeated rows give repeated results; other columns are left out.
+is not listed. An item shorter than TELLING words marks the documents that use
+its words, but drops none: so short a phrase is common in clean text. Repeated rows give repeated results; other columns are left out.
 """
 
 from __future__ import annotations
@@ -31,6 +32,9 @@ from postmood.storage import run_folder
 WINDOW = 10
 SHORT = 5
 
+#: Words that an item must have for documents to be dropped on its account.
+TELLING = 5
+
 #: Item text held by a task at once. A larger set of items is searched in
 #: several passes over the documents.
 BLOCK_BYTES = 32 << 20
@@ -65,16 +69,17 @@ def fingerprints(words: np.ndarray, counts: np.ndarray, short: int, window: int)
 
 
 class Items:
-    """Evaluation items, found by their fingerprints."""
+    """Evaluation items, found by their fingerprints. Those of fewer than
+    `least` words are not looked for."""
 
-    def __init__(self, ids: list[str | None], texts: list[str | None]):
+    def __init__(self, ids: list[str | None], texts: list[str | None], least: int = 1):
         self.ids = ids
         words, counts = _words(Texts(pa.array(texts, pa.large_string())))
         self.words = np.split(words, np.cumsum(counts)[:-1])
         self.places: dict[tuple[int, int], dict[int, list[tuple[int, int]]]] = defaultdict(lambda: defaultdict(list))
         for item, own in enumerate(self.words):
             size = min(len(own), WINDOW)
-            if size:
+            if size >= least:
                 short = SHORT if size == WINDOW else size
                 at, hashes = fingerprints(own, np.array([len(own)]), short, size)
                 for place, value in zip(at.tolist(), hashes.tolist()):
@@ -143,14 +148,14 @@ def _search(items: Items):
     return search
 
 
-def item_blocks(benchmark: DataFrame) -> Iterator[Items]:
+def item_blocks(benchmark: DataFrame, least: int = 1) -> Iterator[Items]:
     """The items in blocks of about BLOCK_BYTES of text, one at a time."""
     items = benchmark.select(F.col("item_id").cast("string").alias("item_id"), "text")
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = 1 + size // BLOCK_BYTES
     for block in range(blocks):
         rows = items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).toArrow()
-        yield Items(rows["item_id"].to_pylist(), rows["text"].to_pylist())
+        yield Items(rows["item_id"].to_pylist(), rows["text"].to_pylist(), least)
 
 
 def find_passages(documents: DataFrame, benchmark: DataFrame, keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
@@ -176,7 +181,9 @@ def find_passages(documents: DataFrame, benchmark: DataFrame, keep: tuple[str, .
 
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents that share no passage with an item, with all columns."""
+    """The documents that share no passage with an item of TELLING words or
+    more, with all columns. `find_passages` also tells which ones use the words
+    of a shorter item."""
 
     def clean(items: Items, texts: Texts) -> np.ndarray:
         kept = np.ones(len(texts), bool)
@@ -184,7 +191,7 @@ def drop_contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
         return kept
 
     spark = documents.sparkSession
-    for at, items in enumerate(item_blocks(benchmark)):
+    for at, items in enumerate(item_blocks(benchmark, TELLING)):
         if at:  # only one block of items is held at a time
             folder = run_folder(spark, "passages")
             documents.write.parquet(folder)

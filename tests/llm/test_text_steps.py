@@ -123,6 +123,16 @@ def test_several_blocks_of_items_give_the_same_result(spark, monkeypatch):
     assert by_id(contamination.find_passages(documents(spark, texts), items)) == once
 
 
+def test_very_short_items_mark_documents_but_drop_none(spark):
+    short, telling = words(4, 1), words(5, 2)
+    texts = [" ".join(words(20, 3) + part + words(20, 4)) for part in (short[:1], short, telling, short + telling, [])]
+    items = spark.createDataFrame([("a", short[0]), ("b", " ".join(short)), ("c", " ".join(telling))], "item_id string, text string")
+    left = contamination.drop_contaminated(documents(spark, texts), items)
+    assert sorted(row["doc_id"] for row in left.collect()) == [0, 1, 4]
+    marked = by_id(contamination.find_passages(documents(spark, texts), items))
+    assert [marked[at]["items"] for at in range(5)] == [["a"], ["a", "b"], ["c"], ["a", "b", "c"], []]
+
+
 @pytest.fixture(scope="module")
 def tokenizer():
     """A tiny byte-level tokenizer whose merges are written here by hand."""
