@@ -7,9 +7,9 @@ complete it stand within REACH characters of it in the same document.
 
 All parts of a document are found in its own row, so the interval join of
 access identifiers, secrets and endpoints runs inside the row, over the parts
-in order of their places. Only so many parts fit within REACH of a place, so
-each part is compared with a bounded number of neighbours, however many the
-document holds. Nothing is shuffled, and everything is a Spark SQL expression.
+in order of their places. Each weak part looks up the nearest complement on
+either side by binary search, however many parts lie between or inside them.
+Nothing is shuffled, and everything is a Spark SQL expression.
 
 A null text counts as an empty one. Repeated rows give repeated results; other
 columns are left out.
@@ -18,7 +18,6 @@ columns are left out.
 from __future__ import annotations
 
 import os
-from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -51,10 +50,6 @@ KINDS = [*BASE, *WEAK]
 NEEDS = {"user": ("secret",), "endpoint": ("secret", "identifier"), "opaque": ("identifier",)}
 ROLES = {"identifier": ("access", "user"), "secret": ("assign", "hex", "opaque")}
 
-#: Matches of one kind don't overlap and have 8 characters at least, so at most
-#: this many parts begin within REACH on one side of a part.
-NEIGHBOURS = len(KINDS) * (REACH // 8 + 2)
-
 _PART = "struct<start: int, kind: int, end: int>"
 
 
@@ -84,34 +79,43 @@ def _parts(text: Column, kind: str) -> Column:
     return F.when(F.regexp_like(text, F.lit(pattern)), F.aggregate(pieces, start, step, lambda done: done["found"])).otherwise(none)
 
 
-def _near(part: Column, role: str) -> Callable[[Column], Column]:
-    """Whether another part has the role, apart from this one and in reach."""
+def _places(parts: Column) -> Column:
+    """Where the parts of each role start and where they end, both ascending."""
+    fields = []
+    for role, kinds in ROLES.items():
+        own = F.filter(parts, lambda x: x["kind"].isin([KINDS.index(kind) for kind in kinds]))
+        fields.append(F.transform(own, lambda x: x["start"]).alias(f"{role}_starts"))
+        fields.append(F.sort_array(F.transform(own, lambda x: x["end"])).alias(f"{role}_ends"))
+    return F.struct(*fields)
+
+
+def _first_from(values: Column, low: Column) -> Column:
+    """The first of the ascending values that is not below `low`, or null."""
+    steps = F.array(*(F.lit(1 << x) for x in range(28, -1, -1)))  # no text has 2^29 parts
+    below = F.aggregate(steps, F.lit(0), lambda at, step: F.when(F.get(values, at + step - 1) < low, at + step).otherwise(at))
+    return F.get(values, below)
 
-    def test(other: Column) -> Column:
-        return (
-            other["kind"].isin([KINDS.index(kind) for kind in ROLES[role]])
-            & ((other["end"] <= part["start"]) | (other["start"] >= part["end"]))
-            & (other["start"] <= part["end"] + REACH)
-            & (other["end"] >= part["start"] - REACH)
-        )
 
-    return test
+def _near(part: Column, places: Column, role: str) -> Column:
+    """Whether a part with the role ends or starts in reach, apart from this one."""
+    before = _first_from(places[f"{role}_ends"], part["start"] - REACH) <= part["start"]
+    after = _first_from(places[f"{role}_starts"], part["end"]) <= part["end"] + REACH
+    return F.coalesce(before, F.lit(False)) | F.coalesce(after, F.lit(False))
 
 
 def _linked(parts: Column) -> Column:
     """The parts that count: all strong ones, and each weak one whose
     complements are near. `parts` are in order of their places."""
 
-    def counts(part: Column, at: Column) -> Column:
-        near = F.slice(parts, F.greatest(at + 1 - NEIGHBOURS, F.lit(1)), 2 * NEIGHBOURS + 1)
+    def counts(part: Column, places: Column) -> Column:
         complete = [
-            (part["kind"] == KINDS.index(kind))
-            & reduce(Column.__and__, [F.exists(near, _near(part, role)) for role in roles])
+            (part["kind"] == KINDS.index(kind)) & reduce(Column.__and__, [_near(part, places, role) for role in roles])
             for kind, roles in NEEDS.items()
         ]
         return (part["kind"] < len(BASE)) | reduce(Column.__or__, complete)
 
-    return F.filter(parts, counts)
+    # As the only element of an array, the places are found once for all parts.
+    return F.transform(F.array(_places(parts)), lambda places: F.filter(parts, lambda part: counts(part, places)))[0]
 
 
 def _named(parts: Column) -> Column:
