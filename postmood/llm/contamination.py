@@ -35,7 +35,7 @@ SHORT = 5
 #: Words that an item must have for documents to be dropped on its account.
 TELLING = 5
 
-#: Item text held by a task at once. A larger set of items is searched in
+#: Item text held by a task at once, each distinct text once. A larger set of items is searched in
 #: several passes over the documents.
 BLOCK_BYTES = 32 << 20
 
@@ -69,10 +69,11 @@ def fingerprints(words: np.ndarray, counts: np.ndarray, short: int, window: int)
 
 
 class Items:
-    """Evaluation items, found by their fingerprints. Those of fewer than
-    `least` words are not looked for."""
+    """Distinct texts of evaluation items, each with the ids of all items that
+    have it, found by their fingerprints. Those of fewer than `least` words are
+    not looked for."""
 
-    def __init__(self, ids: list[str | None], texts: list[str | None], least: int = 1):
+    def __init__(self, ids: list[list[str]], texts: list[str | None], least: int = 1):
         self.ids = ids
         words, counts = _words(Texts(pa.array(texts, pa.large_string())))
         self.words = np.split(words, np.cumsum(counts)[:-1])
@@ -137,7 +138,7 @@ def _search(items: Items):
             spans, names = batch["spans"].to_pylist(), batch["items"].to_pylist()
             for text, found in items.find(words, counts).items():
                 spans[text] = _merged([(x["start"], x["end"]) for x in spans[text]] + [x[:2] for x in found])
-                names[text] = sorted({*names[text], *(items.ids[x[2]] for x in found if items.ids[x[2]] is not None)})
+                names[text] = sorted({*names[text], *(name for item in {x[2] for x in found} for name in items.ids[item])})
             found = {
                 "n_words": pa.array(counts, pa.int64()),
                 "spans": pa.array(spans, _SPAN_TYPE),
@@ -149,13 +150,14 @@ def _search(items: Items):
 
 
 def item_blocks(benchmark: DataFrame, least: int = 1) -> Iterator[Items]:
-    """The items in blocks of about BLOCK_BYTES of text, one at a time."""
-    items = benchmark.select(F.col("item_id").cast("string").alias("item_id"), "text")
-    size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    """The items in blocks of about BLOCK_BYTES, one at a time. However many
+    items have the same text, it is held once."""
+    items = benchmark.groupBy("text").agg(F.collect_set(F.col("item_id").cast("string")).alias("ids"))
+    size = items.agg(F.sum(F.octet_length(F.concat_ws("", "text", "ids")))).first()[0] or 0
     blocks = 1 + size // BLOCK_BYTES
     for block in range(blocks):
         rows = items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).toArrow()
-        yield Items(rows["item_id"].to_pylist(), rows["text"].to_pylist(), least)
+        yield Items(rows["ids"].to_pylist(), rows["text"].to_pylist(), least)
 
 
 def find_passages(documents: DataFrame, benchmark: DataFrame, keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
@@ -191,7 +193,8 @@ def drop_contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
         return kept
 
     spark = documents.sparkSession
-    for at, items in enumerate(item_blocks(benchmark, TELLING)):
+    texts = benchmark.select(F.lit(None).alias("item_id"), "text")  # which items they are does not matter here
+    for at, items in enumerate(item_blocks(texts, TELLING)):
         if at:  # only one block of items is held at a time
             folder = run_folder(spark, "passages")
             documents.write.parquet(folder)

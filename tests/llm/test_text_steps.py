@@ -123,6 +123,17 @@ def test_several_blocks_of_items_give_the_same_result(spark, monkeypatch):
     assert by_id(contamination.find_passages(documents(spark, texts), items)) == once
 
 
+def test_copies_of_an_item_are_held_once(spark, monkeypatch):
+    texts = [" ".join(words(20, seed)) for seed in range(4)]
+    copies = [(f"{at:03}", texts[0]) for at in range(300)] + [(None, texts[0])]
+    items = spark.createDataFrame([*copies, ("x", texts[1]), ("y", texts[2])], "item_id string, text string")
+    monkeypatch.setattr(contamination, "BLOCK_BYTES", 500)
+    assert sum(len(block.ids) for block in contamination.item_blocks(items)) == 3
+    found = by_id(contamination.find_passages(documents(spark, texts), items))
+    assert [found[at]["items"] for at in range(4)] == [[x for x, _ in copies[:-1]], ["x"], ["y"], []]
+    assert [row["doc_id"] for row in contamination.drop_contaminated(documents(spark, texts), items).collect()] == [3]
+
+
 def test_very_short_items_mark_documents_but_drop_none(spark):
     short, telling = words(4, 1), words(5, 2)
     texts = [" ".join(words(20, 3) + part + words(20, 4)) for part in (short[:1], short, telling, short + telling, [])]
