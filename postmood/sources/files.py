@@ -96,10 +96,24 @@ def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
 
 def read_csv_headerless(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read CSV without a header, binding ``schema`` by position. A field that
-    does not parse as its declared type becomes null and the row is kept."""
+    does not parse as its declared type becomes null and the row is kept.
+
+    Quoted fields may hold line breaks, so a file can't be cut at a line and
+    each one is read by a single task. Run :func:`split_csv_headerless` once on
+    a corpus that comes as one large file."""
     return spark.read.options(**CSV_READ).schema(schema).csv(path, header=False)
 
 
+def split_csv_headerless(spark: SparkSession, path: str, output_path: str, columns: int, parts: int) -> None:
+    """Write headerless CSV anew as ``parts`` files of about equal size that
+    tasks can read side by side. Every field is passed on as text, whether or
+    not it parses as the type that a reader declares later. The file is read as
+    a stream: its one task never holds more than a few records."""
+    text = T.StructType([T.StructField(f"_c{at}", T.StringType()) for at in range(columns)])
+    rows = read_csv_headerless(spark, path, text).repartition(parts)
+    rows.write.options(**CSV_WRITE).csv(output_path, header=False)
+
+
 def read_csv_typed(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a CSV folder or glob that has a header, with a declared schema."""
     return spark.read.options(**CSV_READ).schema(schema).csv(path, header=True)

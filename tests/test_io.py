@@ -44,3 +44,27 @@ def test_json_archive_sets_bad_lines_aside(spark):
     assert len(got) == 1 and got[0].id == 1 and got[0].user.id == 5
     assert got[0].captured_at == dt.datetime(2018, 3, 14, 11, 0, 0, 123456)
     assert [r.line for r in rejected.collect()] == ["{not json"]
+
+
+def test_split_corpus_holds_the_same_rows_in_many_files(spark):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    with open(os.path.join(folder, "corpus.csv"), "w") as f:
+        for at in range(40):
+            f.write(f'"{"x" if at == 7 else 4}","{at}","Fri","NO_QUERY"," amy ","line {at}\n""quoted"", \\N"\n')
+        f.write('"4","40","Fri","NO_QUERY","",\\N\n')
+    files.split_csv_headerless(spark, folder, folder + "/split", len(schemas.RAW_TRAINING.fields), 5)
+    assert len([x for x in os.listdir(folder + "/split") if x.endswith(".csv")]) == 5
+    whole, split = (files.read_csv_headerless(spark, x, schemas.RAW_TRAINING) for x in (folder + "/corpus.csv", folder + "/split"))
+    assert split.rdd.getNumPartitions() > 1
+    assert sorted(map(tuple, split.collect()), key=repr) == sorted(map(tuple, whole.collect()), key=repr)
+
+
+def test_inferred_types_follow_the_values(spark):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    with open(os.path.join(folder, "part.csv"), "w") as f:
+        f.write("id,code,share,created_at,tweet,empty\n")
+        f.write('9000000000,007,0.5,2018-03-14 10:00:00,"two\nlines",\\N\n')
+        f.write("2,12,3,2018-03-15 10:00:00,007x,\\N\n")
+    got = files.read_csv_inferred(spark, folder)
+    assert dict(got.dtypes) == {"id": "bigint", "code": "int", "share": "double", "created_at": "timestamp", "tweet": "string", "empty": "string"}
+    assert sorted((r.id, r.code, r.share, r.tweet, r.empty) for r in got.collect()) == [(2, 12, 3.0, "007x", None), (9000000000, 7, 0.5, "two\nlines", None)]

@@ -1,5 +1,6 @@
 """Training and scoring on small made-up corpora."""
 
+import math
 import tempfile
 
 import pytest
@@ -47,3 +48,24 @@ def test_auc_counts_ties_half(spark):
     df = spark.createDataFrame([(0.5, 1), (0.5, 0), (0.9, 1), (0.1, 0)], "p_positive double, cleaned_sentiment int")
     assert mdl.roc_auc(df) == pytest.approx(0.875)
     assert mdl.roc_auc(df.filter("cleaned_sentiment = 1")) is None
+
+
+@pytest.mark.parametrize("labels", [(0, 1), (0, 1, 2)])
+def test_weights_table_explains_every_probability(spark, labels):
+    texts = {0: NEG, 1: POS, 2: ["meeting at noon", "noon train late", "train at noon", "meeting late again", "late late noon"]}
+    rows = [(texts[label][at % 5], label) for label in labels for at in range(20 + label)]
+    train = spark.createDataFrame(rows, "cleaned_tweets string, cleaned_sentiment int")
+    model = mdl.fit(train, max_iter=5)
+    table = mdl.coefficients(spark, model).collect()
+    weights = {(r.label, r.bucket): r.coefficient for r in table}
+    assert len(weights) == len(table)
+    order = mdl.Labels.of(model).values  # label 0 is the rarest
+    assert {r.label for r in table} == ({order[1]} if len(labels) == 2 else set(labels))
+    assert {r.label for r in table if r.bucket is None} == {r.label for r in table}
+
+    _, hashing, idf, _, _ = model.stages
+    for row in mdl.score(model, train.dropDuplicates()).collect():
+        words = [hashing.indexOf(word) for word in row.cleaned_tweets.split()]
+        margins = {x: weights.get((x, None), 0) + sum(weights.get((x, b), 0) * float(idf.idf[b]) for b in words) for x in labels}
+        total = sum(math.exp(x) for x in margins.values())
+        assert row.p_positive == pytest.approx(math.exp(margins[1]) / total)

@@ -4,8 +4,10 @@ versions over small made-up rows, including odd ones (nulls, repeats)."""
 import datetime as dt
 import math
 
+import pytest
 from pyspark.sql import Row
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from postmood import schemas
 from postmood.operators import selection as sel
@@ -126,3 +128,13 @@ def test_flatten_posts_formats(spark):
     assert got[0] == Row(id="7", created_at="2018-03-14 12:00:00", tweet="t", source="<a>app</a>", user_id="1",
                          user_name="Name", user_screen_name="u1", user_location="None")
     assert got[1].created_at is None and got[1].user_location == ""
+
+
+def test_conform_names_orders_and_casts_by_position(spark):
+    schema = T.StructType([T.StructField(name, T.StringType()) for name in ("id", "created_at", "cleaned_tweets")])
+    rows = spark.createDataFrame([(7, dt.date(2018, 3, 14), None), (8, None, "x")], "`my id` bigint, created_at date, Cleaned_tweets string")
+    got = sel.conform(rows, schema)
+    assert got.schema == schema
+    assert sorted(map(tuple, got.collect())) == [("7", "2018-03-14", None), ("8", None, "x")]
+    with pytest.raises(ValueError, match="expected 3 columns, got 2"):
+        sel.conform(rows.drop("created_at"), schema)
