@@ -2,7 +2,7 @@
 
 import random
 
-import pytest
+from pyspark.sql import functions as F
 from rows import ODD, documents, words
 
 from postmood.llm import sharding, similarity
@@ -47,15 +47,40 @@ def group_texts():
     return texts + [" ".join(words(100, 100 + seed) + passage) for seed in range(90)]
 
 
-@pytest.mark.parametrize("block", [1000, 5])
-def test_every_link_is_found(spark, monkeypatch, block):
-    monkeypatch.setattr(similarity, "BLOCK", block)
+def test_every_link_is_found(spark, monkeypatch):
     monkeypatch.setattr(similarity, "LARGE", 16)
     texts = group_texts()
     found = {r["doc_id"]: (r["class_id"], r["n_links"]) for r in similarity.similar(documents(spark, texts).repartition(3)).collect()}
     assert found == expected(texts)
 
 
+def test_large_groups_hang_together_through_leaders(spark, monkeypatch):
+    monkeypatch.setattr(similarity, "BLOCK", 40)
+    monkeypatch.setattr(similarity, "LARGE", 16)
+    monkeypatch.setattr(similarity, "LEADERS", 8)
+    pick = random.Random(7)
+    base, drift = words(150, 1), words(900, 2)
+    texts = [varied(base, pick, pick.randrange(5)) for _ in range(300)]  # most pairs are alike
+    texts += [" ".join(drift[at * 4 : at * 4 + 150]) for at in range(180)]  # each only like its neighbours
+    texts += [" ".join(words(150, 100 + seed)) for seed in range(50)]
+    own = sets(texts)
+    alike = [(i, j) for i in range(len(texts)) for j in range(i) if len(own[i] & own[j]) >= 0.8 * len(own[i] | own[j])]
+    rows = {r["doc_id"]: r for r in similarity.similar(documents(spark, texts)).collect()}
+    together = sum(rows[i]["class_id"] == rows[j]["class_id"] for i, j in alike)
+    assert together >= 0.98 * len(alike) and len(alike) > 20_000
+    assert all(r["class_id"] == i for i, r in rows.items() if i >= 480)
+    assert {rows[i]["class_id"] for i in range(300, 480)} == {300}
+
+
+def test_dealt_rows_double_with_a_group(spark):
+    def dealt(size):
+        members = spark.range(size).select(F.xxhash64("id").alias("copy"), F.lit(5).alias("path"), F.lit(size).alias("size"))
+        return similarity._in_blocks(members).count()
+
+    assert dealt(20_000) < 1.5 * 20_000
+    assert dealt(160_000) < 1.1 * 8 * dealt(20_000)
+
+
 def test_one_of_each_class_stays(spark):
     table = documents(spark, ["a b c d e f", "a b c d e f", None, "", "g"])
     assert sorted(r["doc_id"] for r in similarity.keep_one(table).collect()) == [0, 2, 3, 4]
@@ -63,6 +88,15 @@ def test_one_of_each_class_stays(spark):
     assert similarity.keep_one(table.limit(0)).count() == 0
 
 
+def test_shared_and_missing_ids_lose_no_text(spark):
+    same, other = "a b c d e f", "u v w x y z"
+    rows = [(1, same), (2, same), (2, other), (None, same), (None, "only one"), (None, "only one"), (3, "p q"), (3, "p q"), (4, None), (4, None)]
+    left = similarity.keep_one(spark.createDataFrame([(*row, "x") for row in rows], "doc_id bigint, text string, copy string"))
+    assert sorted(map(tuple, left.collect()), key=str) == sorted(
+        [(1, same, "x"), (2, other, "x"), (None, "only one", "x"), (3, "p q", "x"), (4, None, "x"), (4, None, "x")], key=str
+    )
+
+
 def test_shards_fit_and_only_full_ones_are_split(spark):
     texts = [*ODD, *("z" * random.Random(seed).randrange(300) for seed in range(400))]
     table, limit = documents(spark, texts), 3000
