@@ -141,6 +141,9 @@ def run_quality(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def keep_good(spark: SparkSession, documents: DataFrame, tables: str) -> DataFrame:
-    """The documents that the classifier does not reject, unchanged."""
+    """The documents that the classifier does not reject, unchanged. Without
+    labels of both kinds it can't tell good from bad, and all documents stay."""
     model = fitted(spark, tables)
+    if not model.slope:
+        return documents
     return accepted(documents, lambda texts: model.scores(texts) >= THRESHOLD)
