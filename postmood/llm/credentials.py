@@ -8,8 +8,9 @@ complete it stand within REACH characters of it in the same document.
 All parts of a document are found in its own row, so the interval join of
 access identifiers, secrets and endpoints runs inside the row, over the parts
 in order of their places. Each weak part looks up the nearest complement on
-either side by binary search, however many parts lie between or inside them.
-Nothing is shuffled, and everything is a Spark SQL expression.
+either side by binary search, however many parts lie between or inside them. An
+address can also hold the parts that complete it. Nothing is shuffled, and
+everything is a Spark SQL expression.
 
 A null text counts as an empty one. Repeated rows give repeated results; other
 columns are left out.
@@ -18,6 +19,7 @@ columns are left out.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -50,9 +52,28 @@ KINDS = [*BASE, *WEAK]
 NEEDS = {"user": ("secret",), "endpoint": ("secret", "identifier"), "opaque": ("identifier",)}
 ROLES = {"identifier": ("access", "user"), "secret": ("assign", "hex", "opaque")}
 
+#: The same for parts inside an address, where random-looking strings are common.
+INSIDE = {"identifier": ("access", "user"), "secret": ("assign", "hex")}
+
+#: Matches handled at once. Appending to an array copies it, so long texts are
+#: worked through in slices.
+SLICE = 1024
+
 _PART = "struct<start: int, kind: int, end: int>"
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)`, with the value worked out only once."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _by_slice(values: Column, use: Callable[[Column, Column], Column]) -> Column:
+    """What `use` makes of each slice of a filled array and of all that comes
+    before that slice, as an array."""
+    slices = F.sequence(F.lit(0), ((F.size(values) - 1) / SLICE).cast("int"))
+    return F.transform(slices, lambda at: use(F.slice(values, at * SLICE + 1, F.lit(SLICE)), F.slice(values, F.lit(1), at * SLICE)))
+
+
 def _parts(text: Column, kind: str) -> Column:
     """Places of the non-overlapping matches of a kind, from the left."""
     pattern, group, least = (BASE | WEAK)[kind]
@@ -64,7 +85,7 @@ def _parts(text: Column, kind: str) -> Column:
         F.transform(matches, F.length).alias("size"),
         F.transform(sized, F.length).alias("counted"),
     )
-    start = F.struct(F.lit(0).alias("at"), F.expr(f"cast(array() as array<{_PART}>)").alias("found"))
+    none = F.expr(f"cast(array() as array<{_PART}>)")
 
     def step(done: Column, piece: Column) -> Column:
         begin = done["at"] + piece["gap"]
@@ -75,8 +96,12 @@ def _parts(text: Column, kind: str) -> Column:
             F.when(piece["counted"] >= least, F.array_append(done["found"], part)).otherwise(done["found"]).alias("found"),
         )
 
-    none = F.expr(f"cast(array() as array<{_PART}>)")
-    return F.when(F.regexp_like(text, F.lit(pattern)), F.aggregate(pieces, start, step, lambda done: done["found"])).otherwise(none)
+    def placed(some: Column, earlier: Column) -> Column:
+        begin = F.aggregate(earlier, F.lit(0), lambda at, piece: at + piece["gap"] + piece["size"])
+        return F.aggregate(some, F.struct(begin.alias("at"), none.alias("found")), step, lambda done: done["found"])
+
+    found = _once(pieces, lambda pieces: F.flatten(_by_slice(pieces, placed)))
+    return F.when(F.regexp_like(text, F.lit(pattern)), found).otherwise(none)
 
 
 def _places(parts: Column) -> Column:
@@ -86,6 +111,8 @@ def _places(parts: Column) -> Column:
         own = F.filter(parts, lambda x: x["kind"].isin([KINDS.index(kind) for kind in kinds]))
         fields.append(F.transform(own, lambda x: x["start"]).alias(f"{role}_starts"))
         fields.append(F.sort_array(F.transform(own, lambda x: x["end"])).alias(f"{role}_ends"))
+        inner = F.filter(parts, lambda x: x["kind"].isin([KINDS.index(kind) for kind in INSIDE[role]]))
+        fields.append(F.transform(inner, lambda x: x["start"]).alias(f"inner_{role}_starts"))
     return F.struct(*fields)
 
 
@@ -97,10 +124,12 @@ def _first_from(values: Column, low: Column) -> Column:
 
 
 def _near(part: Column, places: Column, role: str) -> Column:
-    """Whether a part with the role ends or starts in reach, apart from this one."""
+    """Whether a part with the role ends or starts in reach, apart from this one,
+    or begins inside it if this is an address."""
     before = _first_from(places[f"{role}_ends"], part["start"] - REACH) <= part["start"]
     after = _first_from(places[f"{role}_starts"], part["end"]) <= part["end"] + REACH
-    return F.coalesce(before, F.lit(False)) | F.coalesce(after, F.lit(False))
+    inside = (part["kind"] == KINDS.index("endpoint")) & (_first_from(places[f"inner_{role}_starts"], part["start"]) < part["end"])
+    return F.coalesce(before, F.lit(False)) | F.coalesce(after, F.lit(False)) | F.coalesce(inside, F.lit(False))
 
 
 def _linked(parts: Column) -> Column:
@@ -114,8 +143,7 @@ def _linked(parts: Column) -> Column:
         ]
         return (part["kind"] < len(BASE)) | reduce(Column.__or__, complete)
 
-    # As the only element of an array, the places are found once for all parts.
-    return F.transform(F.array(_places(parts)), lambda places: F.filter(parts, lambda part: counts(part, places)))[0]
+    return _once(_places(parts), lambda places: F.filter(parts, lambda part: counts(part, places)))
 
 
 def _named(parts: Column) -> Column:
@@ -155,21 +183,27 @@ def mask_credentials(documents: DataFrame) -> DataFrame:
 
 def mask(text: Column, parts: Column, label: str = "[credential]") -> Column:
     """The text with each stretch that parts cover replaced by a label."""
-    start = F.struct(F.lit(0).alias("at"), F.expr("cast(array() as array<string>)").alias("kept"))
-
-    def step(done: Column, part: Column) -> Column:
-        between = F.substring(text, done["at"] + 1, part["start"] - done["at"])
-        return F.struct(
-            F.greatest(done["at"], part["end"]).alias("at"),
-            F.when(part["start"] >= done["at"], F.array_append(F.array_append(done["kept"], between), F.lit(label)))
-            .otherwise(done["kept"])
-            .alias("kept"),
-        )
-
-    masked = F.aggregate(
-        parts, start, step, lambda done: F.concat(F.array_join(done["kept"], ""), F.substring(text, done["at"] + 1, F.length(text)))
-    )
-    return F.when(F.size(parts) > 0, masked).otherwise(text)
+    last_end = lambda some: F.aggregate(some, F.lit(0), lambda at, part: F.greatest(at, part["end"]))
+
+    def masked(some: Column, earlier: Column) -> Column:
+        """The text from the end of the earlier parts to the end of these."""
+        return _once(last_end(earlier), lambda begin: _once(F.substring(text, begin + 1, last_end(some) - begin), lambda own: joined(some, begin, own)))
+
+    def joined(some: Column, begin: Column, own: Column) -> Column:
+        def step(done: Column, part: Column) -> Column:
+            between = F.substring(own, done["at"] - begin + 1, part["start"] - done["at"])
+            return F.struct(
+                F.greatest(done["at"], part["end"]).alias("at"),
+                F.when(part["start"] >= done["at"], F.array_append(F.array_append(done["kept"], between), F.lit(label)))
+                .otherwise(done["kept"])
+                .alias("kept"),
+            )
+
+        start = F.struct(begin.alias("at"), F.expr("cast(array() as array<string>)").alias("kept"))
+        return F.aggregate(some, start, step, lambda done: F.array_join(done["kept"], ""))
+
+    rest = F.substring(text, last_end(parts) + 1, F.length(text))
+    return F.when(F.size(parts) > 0, F.concat(F.array_join(_by_slice(parts, masked), ""), rest)).otherwise(text)
 
 
 def run_credentials(spark: SparkSession, tables: str) -> DataFrame:
