@@ -119,3 +119,30 @@ def test_written_shards_hold_every_row(spark, tmp_path):
     sharding.write_shards(table, str(tmp_path / "shards"), 1000)
     back = spark.read.parquet(str(tmp_path / "shards"))
     assert sorted(back.select(table.columns).collect(), key=lambda r: r["doc_id"]) == table.collect()
+
+
+def test_rows_with_shared_ids_are_written_once_and_repeats_fit(spark, tmp_path):
+    rows = [(at % 4, "z" * (at % 9)) for at in range(40)] + [(7, "r" * 50)] * 34 + [(None, None)] * 3
+    table = spark.createDataFrame(rows, "doc_id bigint, text string")
+    sharding.write_shards(table, str(tmp_path / "shards"), 500)
+    back = spark.read.parquet(str(tmp_path / "shards"))
+    assert sorted(map(tuple, back.select("doc_id", "text").collect()), key=str) == sorted(rows, key=str)
+    sizes = {}
+    for row in back.collect():
+        sizes[row["shard"]] = sizes.get(row["shard"], 0) + len(row["text"] or "")
+    assert max(sizes.values()) <= 500 and len(sizes) > 3
+    assert sum(row["n_bytes"] for row in sharding.assign_shards(table, 500).collect()) == sum(sizes.values())
+
+
+def test_a_grown_corpus_splits_only_full_shards(spark, tmp_path):
+    texts = ["z" * random.Random(seed).randrange(300) for seed in range(400)]
+    place = lambda name: {r["doc_id"]: r["shard"] for r in spark.read.parquet(str(tmp_path / name)).collect()}
+    spark.conf.set("spark.sql.sources.partitionColumnTypeInference.enabled", "false")
+    sharding.write_shards(documents(spark, texts[:250]), str(tmp_path / "first"), 3000)
+    sharding.write_shards(documents(spark, texts), str(tmp_path / "second"), 3000, str(tmp_path / "first"))
+    before, after = place("first"), place("second")
+    spark.conf.unset("spark.sql.sources.partitionColumnTypeInference.enabled")
+    assert all(after[at].startswith(before[at]) for at in before)
+    size = lambda shard: sum(len(texts[at]) for at in after if after[at].startswith(shard))
+    assert all(size(before[at]) > 3000 for at in before if after[at] != before[at])
+    assert any(after[at] != before[at] for at in before) and any(after[at] == before[at] for at in before)
