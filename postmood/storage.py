@@ -53,6 +53,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def children(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files and folders directly in ``path``."""
+    fs, p = _fs(spark, path)
+    return [s.getPath().getName() for s in fs.listStatus(p)]
+
+
 def version(spark: SparkSession, path: str) -> tuple:
     """The files at ``path`` with their sizes and times: equal as long as
     nothing there was written anew."""

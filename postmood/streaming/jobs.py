@@ -9,9 +9,9 @@ or written twice.
 
 "Each post once" is kept without unbounded per-key state: a batch's rows
 are reduced to each id's earliest capture, and ids already seen are removed
-with an anti-join against the first-arrivals folder, restricted to the
-batch's created-at range (all captures of a post share created_at, so an
-earlier capture of a post in this batch can only sit in that range).
+with an anti-join against the first-arrivals folder. That is partitioned by the
+date a post was written, which all its captures share, so a batch reads only the
+dates that it holds posts of, however long the history is.
 """
 
 from __future__ import annotations
@@ -31,6 +31,7 @@ from postmood.operators import validation as val
 from postmood.sources import files
 
 BATCH_COL = "batch_id"
+DAY_COL = "created_day"
 
 
 def archive_stream(spark: SparkSession, input_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -48,25 +49,36 @@ def _run(writer, checkpoint_dir: str) -> None:
         raise q.exception()
 
 
-def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    (
-        df.withColumn(BATCH_COL, F.lit(batch_id).cast("bigint"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BATCH_COL)
-        .parquet(path)
-    )
+def _write_batch(df: DataFrame, path: str, batch_id: int, day_of: str | None = None) -> None:
+    """Write a batch into partitions of its own, which a replay replaces;
+    ``day_of`` also parts it by the date of that column."""
+    parts = [BATCH_COL]
+    df = df.withColumn(BATCH_COL, F.lit(batch_id).cast("bigint"))
+    if day_of:
+        df, parts = df.withColumn(DAY_COL, F.col(day_of).cast("date")).hint("rebalance", DAY_COL), [DAY_COL, BATCH_COL]
+    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*parts).parquet(path)
 
 
-def _batches(spark: SparkSession, path: str, schema) -> DataFrame:
+def _batches(spark: SparkSession, path: str, schema, by_day: bool = False) -> DataFrame:
     """All batches written to ``path``, with their number. The schema is
     declared, so batches without rows, or none at all, can be read too."""
-    declared = spark.createDataFrame([], schema).schema.add(BATCH_COL, T.LongType())
+    declared = spark.createDataFrame([], schema).schema
+    if by_day:
+        declared = declared.add(DAY_COL, T.DateType())
+    declared = declared.add(BATCH_COL, T.LongType())
     if not storage.exists(spark, path):
         return spark.createDataFrame([], declared)
     return spark.read.schema(declared).parquet(path)
 
 
+def _of_same_days(history: DataFrame, batch: DataFrame, column: str) -> DataFrame:
+    """The part of a history by day that can hold posts of a batch."""
+    days = [row[0] for row in batch.select(F.col(column).cast("date")).distinct().collect()]  # one row a day
+    known = [day for day in days if day is not None]
+    same = F.col(DAY_COL).isin(known) if known else F.lit(False)
+    return history.filter(same | F.col(DAY_COL).isNull() if None in days else same)
+
+
 def _read_batches(spark: SparkSession, path: str, schema) -> DataFrame:
     return _batches(spark, path, schema).drop(BATCH_COL)
 
@@ -107,20 +119,14 @@ class FirstArrivals:
         firsts = sel.first_capture(
             batch.select(*key, *(F.when(self.wanted, F.col(c)).alias(c) for c in schemas.POST_ARCHIVE.names if c not in key))
         )
-        if storage.exists(spark, self.firsts_dir):
-            span = batch.agg(F.min("created_at").alias("lo"), F.max("created_at").alias("hi")).first()
-            seen = _batches(spark, self.firsts_dir, schemas.POST_ARCHIVE).filter(F.col(BATCH_COL) < batch_id)
-            in_span = F.col("created_at").isNull()
-            if span["lo"] is not None:
-                in_span = in_span | F.col("created_at").between(
-                    sel.ntz(span["lo"]), sel.ntz(span["hi"])
-                )
-            seen_ids = seen.filter(in_span).select("id")
-            firsts = firsts.join(seen_ids, "id", "left_anti")
-        _write_batch(firsts, self.firsts_dir, batch_id)
+        history = _batches(spark, self.firsts_dir, schemas.POST_ARCHIVE, by_day=True)
+        seen = _of_same_days(history.filter(F.col(BATCH_COL) < batch_id), batch, "created_at")
+        firsts = firsts.join(seen.select("id"), "id", "left_anti")
+        _write_batch(firsts, self.firsts_dir, batch_id, "created_at")
         if self.emit is not None:
-            written = _batches(spark, self.firsts_dir, schemas.POST_ARCHIVE).filter(F.col(BATCH_COL) == batch_id).drop(BATCH_COL)
-            self.emit(written, batch_id)
+            history = _batches(spark, self.firsts_dir, schemas.POST_ARCHIVE, by_day=True)
+            written = _of_same_days(history.filter(F.col(BATCH_COL) == batch_id), batch, "created_at")
+            self.emit(written.drop(BATCH_COL, DAY_COL), batch_id)
 
 
 def _foreach_first_arrivals(spark, input_dir, checkpoint_dir, firsts_dir, emit, max_files_per_trigger, wanted=None):
@@ -134,7 +140,7 @@ def stream_dedupe_posts(
     """Emit each post once, as its first-arriving capture (earliest
     captured_at). Returns all emitted rows."""
     _foreach_first_arrivals(spark, input_dir, checkpoint_dir, output_dir, None, max_files_per_trigger)
-    return _read_batches(spark, output_dir, schemas.POST_ARCHIVE).select(*schemas.POST_ARCHIVE.names)
+    return _batches(spark, output_dir, schemas.POST_ARCHIVE, by_day=True).select(*schemas.POST_ARCHIVE.names)
 
 
 def stream_capture_posts(
@@ -191,6 +197,40 @@ def stream_score_posts(
     )
 
 
+def stream_sentiment_share_by_hour(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str,
+    checkpoint_dir: str,
+    model_path: str,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """The hourly share of English posts that the saved model calls positive, by
+    when they were written, corrected by late posts.
+
+    Every post is scored once, as its first-arriving capture, so each batch only
+    adds its own posts to the totals of their hours; nothing is counted anew."""
+    model: PipelineModel = mdl.load(spark, model_path)
+    counts_dir = f"{output_dir.rstrip('/')}/counts"
+
+    def emit(firsts: DataFrame, batch_id: int) -> None:
+        posts = sel.with_nonempty(firsts.filter(F.col("created_at").isNotNull()).select("created_at", "text"), "cleaned_tweets", clean_text("text"))
+        scored = mdl.score(model, posts).groupBy(_hour(F.col("created_at")).alias("window_start"))
+        _write_batch(scored.agg(F.count("*").alias("posts"), F.count_if(F.col("predicted_sentiment") == 1).alias("positive")), counts_dir, batch_id)
+
+    _foreach_first_arrivals(
+        spark, input_dir, checkpoint_dir, f"{output_dir.rstrip('/')}/firsts", emit, max_files_per_trigger, F.col("lang") == "en"
+    )
+    return current_hourly_shares(spark, output_dir)
+
+
+def current_hourly_shares(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The totals of each hour over all batches so far."""
+    counts = _batches(spark, f"{output_dir.rstrip('/')}/counts", "window_start timestamp_ntz, posts bigint, positive bigint")
+    totals = counts.groupBy("window_start").agg(F.sum("posts").alias("posts"), F.sum("positive").alias("positive"))
+    return totals.withColumn("share", F.col("positive") / F.col("posts"))
+
+
 # -- windowed counts kept current -----------------------------------------------
 
 
@@ -205,9 +245,9 @@ def hourly_keyword_volume(
     """Distinct posts mentioning ``keyword`` per hour written, updated as
     captures arrive, however late.
 
-    Each batch adds the hour and id of its matching posts to ``<output>/hits``
-    and then counts the hours that it touched anew, over all hits so far, into
-    ``<output>/counts``. The current count of an hour is the one from its latest
+    Each batch adds the hour and id of its matching posts to ``<output>/hits``,
+    kept by date, and then counts the hours that it touched anew, over all hits
+    of their dates, into ``<output>/counts``. The current count of an hour is the one from its latest
     batch. No state expires, so no capture comes too late to be counted.
     """
     root = output_dir.rstrip("/")
@@ -216,8 +256,9 @@ def hourly_keyword_volume(
     )
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        _write_batch(batch.distinct(), f"{root}/hits", batch_id)
-        known = _batches(batch.sparkSession, f"{root}/hits", HITS).filter(F.col(BATCH_COL) <= batch_id)
+        _write_batch(batch.distinct(), f"{root}/hits", batch_id, "window_start")
+        hits = _batches(batch.sparkSession, f"{root}/hits", HITS, by_day=True).filter(F.col(BATCH_COL) <= batch_id)
+        known = _of_same_days(hits, batch, "window_start")
         touched = known.filter(F.col(BATCH_COL) == batch_id).select("window_start").distinct()
         counts = known.join(touched, "window_start", "left_semi").groupBy("window_start")
         _write_batch(counts.agg(F.countDistinct("id").alias("posts")), f"{root}/counts", batch_id)

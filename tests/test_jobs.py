@@ -180,16 +180,37 @@ def test_streams_go_on_after_a_stop(spark, tables, tmp_path):
             rows(jobs.stream_dedupe_posts(spark, source, *at("once")), "id", "captured_at"),
             rows(jobs.stream_capture_posts(spark, source, *at("capture")), "id", "user_location"),
             rows(jobs.stream_score_posts(spark, source, *at("score"), model), "id", "predicted_sentiment"),
+            rows(jobs.stream_sentiment_share_by_hour(spark, source, *at("share"), model)),
         )
 
     # The first capture of post 7 has no text, so the post is never a hit.
     spark.createDataFrame([CAPTURES[0], CAPTURES[2], post(7, None)], schemas.POST_ARCHIVE).write.mode("append").parquet(source)
     good, bad = "good great happy health", "bad awful sad"
-    assert run() == ([(1, good), (2, bad), (7, None)], [(1, HOUR), (2, HOUR), (7, HOUR)], [("1", "x")], [(1, 1), (2, 0)])
+    assert run() == ([(1, good), (2, bad), (7, None)], [(1, HOUR), (2, HOUR), (7, HOUR)], [("1", "x")], [(1, 1), (2, 0)], [(HOUR, 2, 1, 0.5)])
     again = [CAPTURES[1], CAPTURES[4], post(6, "sad health", captured=HOUR + DAY), post(7, "good health", captured=HOUR + DAY)]
     spark.createDataFrame(again, schemas.POST_ARCHIVE).write.mode("append").parquet(source)
-    clean, once, captured, scored = run()
+    clean, once, captured, scored, shares = run()
     assert clean == [(1, good), (1, good), (2, bad), (3, None), (6, "sad health"), (7, "good health"), (7, None)]
     assert once == [(1, HOUR), (2, HOUR), (3, HOUR + DAY), (6, HOUR + DAY), (7, HOUR)]
     assert captured == [("1", "x"), ("6", "x")] and scored == [(1, 1), (2, 0), (6, 0)]
-    assert run() == (clean, once, captured, scored)
+    assert shares == [(HOUR, 3, 1, 1 / 3)]  # a late post counts in its own hour
+    assert run() == (clean, once, captured, scored, shares)
+
+
+def test_a_batch_reads_only_the_days_of_its_posts(spark, tmp_path):
+    source, out, progress = (f"{tmp_path}/{name}" for name in ("in", "out", "progress"))
+    put = lambda *some: spark.createDataFrame(list(some), schemas.POST_ARCHIVE).write.mode("append").parquet(source)
+    put(post(1, "a"), post(2, "b", created=HOUR + DAY), post(3, "c", created=None))
+    jobs.stream_dedupe_posts(spark, source, out, progress)
+    history = jobs._batches(spark, out, schemas.POST_ARCHIVE, by_day=True)
+    batch = spark.createDataFrame([post(1, "a")], schemas.POST_ARCHIVE)
+    assert rows(jobs._of_same_days(history, batch, "created_at"), "id") == [(1,)]
+    assert "PartitionFilters: [isnotnull(created_day" in jobs._of_same_days(history, batch, "created_at")._jdf.queryExecution().toString()
+    put(post(1, "a", captured=HOUR + DAY), post(3, "c", created=None, captured=HOUR + DAY), post(4, "d", created=HOUR + DAY))
+    assert rows(jobs.stream_dedupe_posts(spark, source, out, progress), "id") == [(1,), (2,), (3,), (4,)]
+
+
+def test_saved_searches_filter_the_archive_before_any_shuffle(spark, tables):
+    plan = capture.run_capture_all_requests(spark, tables)._jdf.queryExecution().toString()
+    scans = [line for line in plan.split("Physical Plan")[-1].splitlines() if "FileScan" in line and "captured_at" in line]
+    assert scans and all("GreaterThanOrEqual(created_at" in line for line in scans)
