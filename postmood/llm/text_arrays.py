@@ -8,6 +8,7 @@ bytes: white space and ASCII classes are single bytes in UTF-8.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -19,6 +20,9 @@ import pyarrow.compute as pc
 #: long the texts of a batch are. A longer single text is handled alone.
 CHUNK_BYTES = 3 << 20
 
+#: Values that a sum of multiples hashes safely, also where someone chose them.
+SUMMED = 64
+
 SPACES = b" \t\n\v\f\r"
 _BASE = 0x9E3779B97F4A7C15 | 5
 _WORD = (1 << 64) - 1
@@ -125,11 +129,17 @@ _BYTE_VALUES = mix(np.arange(1, 257, dtype=np.uint64))
 
 
 def hash_runs(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of the values from each start to its end, in their order."""
+    """A 64-bit hash of the values from each start to its end, in their order.
+    Long runs can be made up so that such sums are equal whatever the base, so
+    these are digested one by one."""
     up, down = powers(len(values) + 1)
     total = np.zeros(len(values) + 1, np.uint64)
     np.cumsum(values * up[:-1], out=total[1:])
-    return mix((total[ends] - total[starts]) * down[starts])
+    out = mix((total[ends] - total[starts]) * down[starts])
+    for at in np.flatnonzero(ends - starts > SUMMED).tolist():
+        digest = hashlib.blake2b(values[starts[at] : ends[at]].tobytes(), digest_size=8).digest()
+        out[at] = int.from_bytes(digest, "little")
+    return out
 
 
 def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:

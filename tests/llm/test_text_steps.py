@@ -10,7 +10,7 @@ import pyarrow as pa
 import pytest
 from rows import ODD, documents, words
 
-from postmood.llm import contamination, packing, repeats, rules, token_files, tokens
+from postmood.llm import contamination, packing, repeats, rules, text_arrays, token_files, tokens
 
 
 def by_id(frame):
@@ -157,6 +157,22 @@ def tokenizer():
     return made.to_str()
 
 
+def test_words_made_to_collide_get_different_hashes(tokenizer):
+    """Texts of two letters in the Thue-Morse order and its opposite have equal
+    polynomial hashes modulo 2^64, whatever the base."""
+    from tokenizers import Tokenizer
+
+    ones = np.array([at.bit_count() % 2 for at in range(2048)])
+    pair = ["".join("ae"[x] for x in order) for order in (ones, 1 - ones)]
+    starts = np.array([0, 2048])
+    assert len(set(text_arrays.hash_spans(np.frombuffer("".join(pair).encode(), np.uint8), starts, starts + 2048).tolist())) == 2
+    values = np.array([3, 5], np.uint64)[np.concatenate([ones, 1 - ones])]
+    assert len(set(text_arrays.hash_runs(values, starts, starts + 2048).tolist())) == 2
+    ids, counts = tokens.Encoder(tokenizer).encode(tokens.Texts(pa.array(pair)))
+    plain = Tokenizer.from_str(tokenizer)
+    assert [x.tolist() for x in np.split(ids, counts[:1])] == [plain.encode(x, add_special_tokens=False).ids for x in pair]
+
+
 SPACED = ["a  b", " a b ", "x\n\ny \n z", "c\u0085 d", "don't 's 12 x-'s", "　 é ́ q", "a\x1c b \x1cc", "“q” … a — b"]
 
 
