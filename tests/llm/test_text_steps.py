@@ -115,22 +115,24 @@ def test_contamination_marks_every_window_of_an_item(spark):
         assert row["items"] == sorted(names)
 
 
-def test_several_blocks_of_items_give_the_same_result(spark, monkeypatch):
+def test_a_full_filter_changes_no_result(spark, monkeypatch):
     texts = [" ".join(words(40, seed)) for seed in range(6)] + [None]
     items = spark.createDataFrame([(str(seed), " ".join(words(40, seed)[5:25])) for seed in range(5)], "item_id string, text string")
     once = by_id(contamination.find_passages(documents(spark, texts), items))
-    monkeypatch.setattr(contamination, "BLOCK_BYTES", 500)
+    assert [row["items"] for row in once.values()].count([]) == 2
+    monkeypatch.setattr(contamination, "FILTER_BITS", 3)  # lets everything through
     assert by_id(contamination.find_passages(documents(spark, texts), items)) == once
 
 
-def test_copies_of_an_item_are_held_once(spark, monkeypatch):
+def test_many_items_share_one_phrase(spark):
     texts = [" ".join(words(20, seed)) for seed in range(4)]
     copies = [(f"{at:03}", texts[0]) for at in range(300)] + [(None, texts[0])]
-    items = spark.createDataFrame([*copies, ("x", texts[1]), ("y", texts[2])], "item_id string, text string")
-    monkeypatch.setattr(contamination, "BLOCK_BYTES", 500)
-    assert sum(len(block.ids) for block in contamination.item_blocks(items)) == 3
-    found = by_id(contamination.find_passages(documents(spark, texts), items))
-    assert [found[at]["items"] for at in range(4)] == [[x for x, _ in copies[:-1]], ["x"], ["y"], []]
+    opening = " ".join(words(12, 9))
+    alike = [(f"o{at:03}", f"{opening} {' '.join(words(10, 50 + at))}") for at in range(200)]
+    items = spark.createDataFrame([*copies, *alike, ("x", texts[1]), ("y", texts[2])], "item_id string, text string")
+    found = by_id(contamination.find_passages(documents(spark, [*texts, f"{opening} more"]), items))
+    assert [found[at]["items"] for at in range(5)] == [[x for x, _ in copies[:-1]], ["x"], ["y"], [], [x for x, _ in alike]]
+    assert [tuple(x) for x in found[4]["spans"]] == [(0, 12)]
     assert [row["doc_id"] for row in contamination.drop_contaminated(documents(spark, texts), items).collect()] == [3]
 
 
