@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 
 #: Text bytes handled at once, so that a task's memory does not depend on how
 #: long the texts of a batch are. A longer single text is handled alone.
-CHUNK_BYTES = 3 << 20
+CHUNK_BYTES = 1 << 20
 
 #: Values that a sum of multiples hashes safely, also where someone chose them.
 SUMMED = 64
