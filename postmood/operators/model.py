@@ -109,6 +109,13 @@ def score(model: PipelineModel, df: DataFrame, text_col: str = TEXT_COL) -> Data
     return out
 
 
+def weighted_terms(model: PipelineModel, df: DataFrame) -> DataFrame:
+    """Add the model's own word features to ``df``: ``tf``, the count of words in
+    each hash bucket, and ``features``, the same counts times the buckets' weights."""
+    tokenizer, hashing, idf = model.stages[:3]
+    return idf.transform(hashing.transform(tokenizer.transform(df)))
+
+
 def score_with_batch_idf(model: PipelineModel, df: DataFrame) -> DataFrame:
     """Score with IDF weights refitted on the scored rows themselves, then
     the trained classifier. A row's result then depends on the other rows

@@ -156,15 +156,20 @@ def training_label_counts(corpus: DataFrame) -> DataFrame:
 # -- model reports --------------------------------------------------------------
 
 
-def _scored_english(archive: DataFrame, model) -> DataFrame:
+def _cleaned_english(archive: DataFrame) -> DataFrame:
     """English posts with a time and non-empty cleaned text, one per id from
-    its latest capture, scored by the model."""
+    its latest capture."""
     latest = sel.latest_capture(
         archive.filter((F.col("lang") == "en") & F.col("created_at").isNotNull()).select(
             "id", "captured_at", "created_at", "text", F.col("user.id").alias("user_id")
         )
     )
-    return mdl.score(model, sel.with_nonempty(latest, "cleaned_tweets", clean_text("text")))
+    return sel.with_nonempty(latest, "cleaned_tweets", clean_text("text"))
+
+
+def _scored_english(archive: DataFrame, model) -> DataFrame:
+    """The same posts, scored by the model."""
+    return mdl.score(model, _cleaned_english(archive))
 
 
 def _positive_share(scored: DataFrame, group) -> DataFrame:
@@ -190,6 +195,34 @@ def author_sentiment_profile(archive: DataFrame, model) -> DataFrame:
     return _positive_share(_scored_english(archive, model), F.col("user_id"))
 
 
+def model_word_coverage_by_day(archive: DataFrame, model) -> DataFrame:
+    """Per day, how many words of new English posts the model doesn't know, to
+    tell when retraining is due.
+
+    A word is unknown when its hash bucket has no weight, as too few training
+    rows used it. ``blind_posts`` have no known word at all, so the model gives
+    all of them the same score. Words are counted within each post's own
+    vectors; only daily sums are shuffled."""
+    weighted = mdl.weighted_terms(model, _cleaned_english(archive).select("created_at", "cleaned_tweets"))
+    count, weight = (feat.vector_entries(name)["values"] for name in ("tf", "features"))
+    total = lambda counts: F.aggregate(counts, F.lit(0.0), lambda a, b: a + b).cast("bigint")
+    posts = weighted.select(
+        F.to_date("created_at").alias("day"),
+        total(count).alias("words"),
+        total(F.zip_with(count, weight, lambda n, w: F.when(w > 0, 0.0).otherwise(n))).alias("unknown"),
+    )
+    return (
+        posts.groupBy("day")
+        .agg(
+            F.count(F.lit(1)).alias("posts"),
+            F.sum("words").alias("words"),
+            F.sum("unknown").alias("unknown"),
+            F.count_if(F.col("unknown") == F.col("words")).alias("blind_posts"),
+        )
+        .select("day", "posts", "words", "unknown", (F.col("unknown") / F.col("words")).alias("share"), "blind_posts")
+    )
+
+
 def capture_request_overlap(archive: DataFrame, requests: DataFrame) -> DataFrame:
     """For each pair of saved searches that capture a post in common: how many
     they share and how many each captured, to prune redundant searches."""
@@ -424,6 +457,11 @@ def run_author_sentiment_profile(spark, tables_dir):
     return author_sentiment_profile(_archive(spark, tables_dir), model)
 
 
+def run_model_word_coverage_by_day(spark, tables_dir):
+    model, _ = training.model_for_tables(spark, tables_dir)
+    return model_word_coverage_by_day(_archive(spark, tables_dir), model)
+
+
 def run_capture_request_overlap(spark, tables_dir):
     storage.shared_folder(spark)
     return capture_request_overlap(_archive(spark, tables_dir), files.read_table(spark, tables_dir, "search_requests"))

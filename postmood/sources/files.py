@@ -110,8 +110,13 @@ def split_csv_headerless(spark: SparkSession, path: str, output_path: str, colum
     not it parses as the type that a reader declares later. The file is read as
     a stream: its one task never holds more than a few records."""
     text = T.StructType([T.StructField(f"_c{at}", T.StringType()) for at in range(columns)])
-    rows = read_csv_headerless(spark, path, text).repartition(parts)
-    rows.write.options(**CSV_WRITE).csv(output_path, header=False)
+    write_csv_headerless(read_csv_headerless(spark, path, text).repartition(parts), output_path)
+
+
+def write_csv_headerless(df: DataFrame, path: str) -> None:
+    """Write ``df`` as a new CSV folder without headers; an existing folder is
+    left alone and raises an error."""
+    df.write.options(**CSV_WRITE).csv(path, header=False)
 
 
 def read_csv_typed(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

@@ -77,3 +77,17 @@ def mark_complete(spark: SparkSession, folder: str) -> None:
     saved models, whose writer leaves none)."""
     fs, p = _fs(spark, f"{folder.rstrip('/')}/_SUCCESS")
     fs.create(p, True).close()
+
+
+def write_new_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small text file that must not exist yet. It is renamed to its
+    place when complete, so readers never see half of it."""
+    fs, p = _fs(spark, path)
+    if fs.exists(p):
+        raise FileExistsError(path)
+    _, unfinished = _fs(spark, f"{path}.{uuid.uuid4().hex}")
+    out = fs.create(unfinished, False)
+    out.write(bytearray(text.encode()))
+    out.close()
+    if not fs.rename(unfinished, p):
+        raise OSError(f"could not write {path}")
