@@ -78,14 +78,40 @@ def test_random_repeats_match_counting_every_window(spark):
 
 
 def test_hashes_go_to_the_range_that_owns_them():
-    values = np.sort(np.random.default_rng(3).integers(0, 1 << 64, 500, np.uint64))
+    values = np.sort(np.random.default_rng(3).integers(0, 1 << 64, 500, np.uint64))[:, None]
     for ranges in (1, 7, 1_000_000):
         parts = repeats._by_range(values, ranges)
         assert np.concatenate([part for _, part in parts]).tolist() == values.tolist()
-        assert [at for at, part in parts for _ in part] == [int(x >> 32) * ranges >> 32 for x in values.tolist()]
+        assert [at for at, part in parts for _ in part] == [int(x >> 32) * ranges >> 32 for x in values[:, 0].tolist()]
     assert repeats._by_range(values[:0], 7) == []
 
 
+def test_equal_hashes_of_different_windows_remove_nothing():
+    first, second, third = [np.array([x], np.uint64) for x in ([7, 1], [7, 2], [7, 2])]
+    rows = lambda *parts: pa.table({"shard": list(range(len(parts))), "hashes": [x.tobytes() for x in parts]})
+    assert repeats._confirm(2)(rows(first, second)).num_rows == 0
+    assert repeats._confirm(2)(rows(first, second, third))["shard"].to_pylist() == [1, 2]
+
+
+def test_only_what_the_automaton_finds_is_removed():
+    import ahocorasick
+
+    own = [x.encode() for x in words(20, 1)]
+    automaton = ahocorasick.Automaton()
+    windows = np.array([0, 3, 9])
+    assert repeats._located(automaton, own, windows, 8).tolist() == []
+    automaton.add_word(" %s " % b" ".join(own[9:11]).decode(), True)
+    automaton.make_automaton()
+    assert repeats._located(automaton, own, windows, 8).tolist() == [3, 9]
+
+
+def test_anchors_are_the_phrases_with_the_smallest_hash():
+    batch = pa.record_batch({"text": [" ".join(words(n, n)) for n in (50, 3, 34, 35, 80)]})
+    windows = repeats.Windows(batch, 35)
+    expected = {s + int(np.argmin(windows.phrases[s : s + 28])) for s in np.flatnonzero(windows.inside).tolist()}
+    assert set(windows.anchor_places().tolist()) == expected
+
+
 def test_contamination_marks_every_window_of_an_item(spark):
     pick = random.Random(3)
     long, short = words(30, 1), words(4, 2)
