@@ -10,12 +10,11 @@
    alike is joined into groups.
 4. Within each group the whole sets are compared, so every link is exact.
 
-A bucket that no split makes small holds a great many texts that are much alike.
-It is dealt to blocks, and LEADERS of its texts go to every block: others in each
-run. Texts of different blocks hang together through the leaders that they are
-both alike to, so work grows with the number of texts, not with its square. A
-group of more than BLOCK texts is dealt in the same way before its whole sets are
-compared: once as it is, and again after one split, two splits and three.
+A bucket that no split makes small holds a great many texts that are much alike,
+and so does a large group. Such texts are dealt to blocks, and every two blocks are
+brought together, so no pair is left out. Memory is bounded by the size of a block
+and tasks share the pairs of blocks, but their number grows with the square of the
+number of different texts that are much alike. Copies don't add to it.
 
 Words are separated by ASCII white space and compared unchanged. A text of
 fewer than SHINGLE words is one run of its own. Null and wordless texts are like
@@ -32,7 +31,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postmood.llm.text_arrays import NOT_SPACE, Texts, chunks, hash_runs, hash_spans, hash_windows, mix, windows_within
@@ -48,9 +47,8 @@ RUNS = math.ceil(math.log(1 - RECALL) / math.log(1 - (ALIKE[0] / ALIKE[1]) ** SP
 #: Sampled tokens in a sketch, and how many must agree for a closer look. Sets
 #: at the threshold agree in 51 on average, with a standard deviation of 3.2.
 SKETCH, AGREE = max(64, RUNS * SPLITS), 36 / 64
-#: Texts compared with each other at once, without leaders.
-BLOCK = 1000
-LEADERS = 16
+#: Texts in a block, of which two are compared at once: by sketches and in full.
+SKETCH_BLOCK, BLOCK = 4000, 1000
 
 _SEEDS = mix(np.arange(1, SKETCH + 1, dtype=np.uint64)) | np.uint64(1)
 
@@ -157,7 +155,8 @@ def _search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Compare whole sets within each bucket: for each text the number of
-    documents it is linked to there, and the first text it hangs together with."""
+    documents it is linked to there, and the first text it hangs together with.
+    Texts of one block are compared with each other in their `home` bucket only."""
     for rows in _whole(batches, "bucket"):
         bucket = rows["bucket"].to_numpy()
         edges = np.flatnonzero(np.append(True, bucket[1:] != bucket[:-1])).tolist()
@@ -191,24 +190,30 @@ def _compared(rows: pa.Table) -> pa.RecordBatch:
     top, bottom = ALIKE
     alike = (top + bottom) * shared.astype(np.int64) >= top * (sizes[:, None] + sizes[None, :])
     np.fill_diagonal(alike, False)
+    block, home = rows["block"].to_numpy(), rows["home"].to_numpy()
+    alike &= home[:, None] | (block[:, None] != block[None, :])
     label = _labels(len(copy), *np.nonzero(alike))
     return pa.record_batch({"copy": pa.array(copy), "links": pa.array(alike @ copies), "first": pa.array(copy[label])})
 
 
-def _in_blocks(members: DataFrame) -> DataFrame:
-    """`copy` and `bucket` for the members of each `path`, whose number is
-    `size`: in blocks of about BLOCK, with the leaders of the path in each."""
-    blocks = F.ceil(F.col("size") / BLOCK)
-    own = F.array(F.pmod(F.xxhash64("copy"), blocks))
-    leads = F.pmod(F.xxhash64("copy", "path"), F.col("size")) < LEADERS
-    placed = members.select("copy", "path", F.explode(F.when(leads, F.sequence(F.lit(0).cast("bigint"), blocks - 1)).otherwise(own)).alias("block"))
-    return placed.select("copy", F.xxhash64("path", "block").alias("bucket"))
+def _in_blocks(members: DataFrame, most: int) -> DataFrame:
+    """`copy` and `bucket` for the members of each `path`, whose number is `size`.
+    They are dealt to blocks of about `most`, and each two blocks share a bucket, so
+    every two members meet. Members of one `block` meet in several buckets, of which
+    one is their `home`."""
+    blocks = F.ceil(F.col("size") / most)
+    placed = members.select("copy", "path", blocks.alias("blocks"), F.pmod(F.xxhash64("copy"), blocks).alias("block"))
+    others = F.filter(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1), lambda other: (other != F.col("block")) | (F.col("blocks") == 1))
+    paired = placed.select("*", F.explode(others).alias("other"))
+    next_one = F.when(F.col("block") == F.col("blocks") - 1, F.col("block") - 1).otherwise(F.col("block") + 1)
+    home = (F.col("blocks") == 1) | (F.col("other") == next_one)
+    return paired.select("copy", "block", home.alias("home"), F.xxhash64("path", F.least("block", "other"), F.greatest("block", "other")).alias("bucket"))
 
 
 def connected(links: DataFrame) -> DataFrame:
     """The smallest member (`label`) of the connected part of each `node` in
-    links between `a` and `b`. Labels spread along the links and then jump to
-    their own labels, so long chains take few rounds."""
+    links between `a` and `b`. All nodes of one label take the smallest label next
+    to any of them and then jump to its own label, so long chains take few rounds."""
     shared_folder(links.sparkSession)
     links = links.where("a != b").select(F.explode(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))).alias("x")).select("x.a", "x.b").distinct().checkpoint()
     labels = links.groupBy(F.col("a").alias("node")).agg(F.least("node", F.min("b")).alias("label")).checkpoint()
@@ -216,34 +221,28 @@ def connected(links: DataFrame) -> DataFrame:
         near = links.join(labels, links["b"] == labels["node"]).groupBy("a").agg(F.min("label").alias("near"))
         spread = labels.join(near, labels["node"] == near["a"]).select("node", F.col("label").alias("old"), F.least("label", "near").alias("next"))
         jump = labels.select(F.col("node").alias("next"), F.col("label").alias("label"))
-        new = spread.join(jump, "next").select("node", "old", F.least("next", "label").alias("label")).checkpoint()
+        moves = spread.groupBy("old").agg(F.min("next").alias("next")).join(jump, "next").select("old", F.least("next", "label").alias("label"))
+        new = spread.select("node", "old").join(moves, "old").checkpoint()
         labels = new.select("node", "label")
         if new.where("old != label").isEmpty():
             return labels
 
 
-def _buckets(left: DataFrame, large: int) -> DataFrame:
-    """`copy`, `path` and `size` of every text, in each bucket where it is not
-    alone. The rows have a key (`start`), the `steps` by which buckets of more than
-    `large` texts are split, and how many `splits` there may be."""
-    done = []
+def _buckets(texts: DataFrame) -> DataFrame:
+    """`copy`, `path` and `size` of every text, in each bucket of each run where it
+    is not alone. Buckets of more than LARGE texts are split, SPLITS times at most."""
+    runs = F.array(*(F.slice("paths", run * SPLITS + 1, SPLITS) for run in range(RUNS)))
+    left, done = texts.select("copy", F.explode(runs).alias("steps")), []
     for split in range(SPLITS):
-        left = left.withColumn("path", F.xxhash64("start", F.col("steps")[split]))
+        left = left.withColumn("path", F.col("steps")[split])
         sizes = left.groupBy("path").agg(F.count("*").alias("size")).where("size > 1")
         met = left.join(sizes, "path").checkpoint()
-        stays = (F.col("size") <= large) | (F.col("splits") == split + 1)
+        stays = F.lit(split == SPLITS - 1) | (F.col("size") <= LARGE)
         done.append(met.where(stays).select("copy", "path", "size"))
-        left = met.where(~stays).select("copy", "start", "steps", "splits")
+        left = met.where(~stays).select("copy", "steps")
     return reduce(DataFrame.union, done)
 
 
-def _runs(texts: DataFrame, start: Column, splits: list[int]) -> DataFrame:
-    """The texts once for each run, with the steps of that run and how often its
-    buckets may be split."""
-    runs = F.array(*(F.struct(F.slice("paths", run * SPLITS + 1, SPLITS).alias("steps"), F.lit(most).alias("splits")) for run, most in enumerate(splits)))
-    return texts.select("copy", start.alias("start"), F.explode(runs).alias("run")).select("copy", "start", "run.*")
-
-
 def _copy_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     seen = np.zeros(0, np.int64)
     for batch in chunks(batches):
@@ -266,25 +265,23 @@ def _classes(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     rows = spark.read.parquet(folder)
     texts = rows.where("n_words > 0").groupBy("copy").agg(F.count("*").alias("n_copies"), F.min("doc_id").alias("least_id"), F.any_value("sketch").alias("sketch"), F.any_value("paths").alias("paths")).checkpoint()
 
-    dealt = _in_blocks(_buckets(_runs(texts, F.lit(0), [SPLITS] * RUNS), LARGE)).join(texts.select("copy", "sketch"), "copy")
+    dealt = _in_blocks(_buckets(texts), SKETCH_BLOCK).select("copy", "bucket").join(texts.select("copy", "sketch"), "copy")
     links = dealt.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(_search, "a bigint, b bigint")
     groups = connected(links).withColumnsRenamed({"node": "copy", "label": "group"})
 
     sizes = groups.groupBy("group").agg(F.count("*").alias("size"))
-    members = groups.join(sizes, "group").join(texts.select("copy", "n_copies", "paths"), "copy").checkpoint()
-    as_they_are = members.select("copy", F.col("group").alias("path"), "size")
-    large = _buckets(_runs(members.where(F.col("size") > BLOCK), F.col("group"), list(range(1, SPLITS))), BLOCK)
+    members = groups.join(sizes, "group").join(texts.select("copy", "n_copies"), "copy").select("copy", "n_copies", F.col("group").alias("path"), "size").checkpoint()
     whole = docs.mapInArrow(_copy_texts, "copy bigint, text string").join(members.select("copy", "n_copies"), "copy").dropDuplicates(["copy"])
     compared = (
-        whole.join(_in_blocks(as_they_are.union(large)), "copy")
-        .select("bucket", "copy", "n_copies", "text")
+        whole.join(_in_blocks(members, BLOCK), "copy")
+        .select("bucket", "copy", "n_copies", "block", "home", "text")
         .repartition("bucket")
         .sortWithinPartitions("bucket")
         .mapInArrow(_compare, "copy bigint, links bigint, first bigint")
         .checkpoint()
     )
     classes = connected(compared.select(F.col("copy").alias("a"), F.col("first").alias("b")))
-    linked = compared.groupBy("copy").agg(F.max("links").alias("links"))
+    linked = compared.groupBy("copy").agg(F.sum("links").alias("links"))
     found = (
         texts.select("copy", "n_copies", "least_id")
         .join(linked, "copy", "left")
@@ -298,9 +295,7 @@ def _classes(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
 def similar(documents: DataFrame) -> DataFrame:
     """One row per document: doc_id, class_id (the smallest id of all documents
     that links connect it to, itself included) and n_links (how many other
-    documents are at least as similar as ALIKE, copies included). Where more than
-    BLOCK different texts hang together, n_links counts the most of them that the
-    document met in one block."""
+    documents are at least as similar as ALIKE, copies included)."""
     rows, found = _classes(documents.select("doc_id", "text"))
     least = found.groupBy("label").agg(F.min("least_id").alias("class_id"))
     by_text = found.join(least, "label").select("copy", "class_id", (F.col("n_copies") - 1 + F.col("links")).alias("n_links"))

@@ -56,8 +56,8 @@ def test_every_link_is_found(spark, monkeypatch):
 
 def test_large_groups_hang_together_through_leaders(spark, monkeypatch):
     monkeypatch.setattr(similarity, "BLOCK", 40)
+    monkeypatch.setattr(similarity, "SKETCH_BLOCK", 40)
     monkeypatch.setattr(similarity, "LARGE", 16)
-    monkeypatch.setattr(similarity, "LEADERS", 8)
     pick = random.Random(7)
     base, drift = words(150, 1), words(900, 2)
     texts = [varied(base, pick, pick.randrange(5)) for _ in range(300)]  # most pairs are alike
@@ -70,15 +70,27 @@ def test_large_groups_hang_together_through_leaders(spark, monkeypatch):
     assert together >= 0.98 * len(alike) and len(alike) > 20_000
     assert all(r["class_id"] == i for i, r in rows.items() if i >= 480)
     assert {rows[i]["class_id"] for i in range(300, 480)} == {300}
+    links = [0] * len(texts)
+    for pair in alike:
+        for i in pair:
+            links[i] += 1
+    assert [rows[i]["n_links"] for i in range(len(texts))] == links
 
 
 def test_dealt_rows_double_with_a_group(spark):
-    def dealt(size):
+    def dealt(size, most):
         members = spark.range(size).select(F.xxhash64("id").alias("copy"), F.lit(5).alias("path"), F.lit(size).alias("size"))
-        return similarity._in_blocks(members).count()
-
-    assert dealt(20_000) < 1.5 * 20_000
-    assert dealt(160_000) < 1.1 * 8 * dealt(20_000)
+        return similarity._in_blocks(members, most)
+
+    assert dealt(20_000, 10_000).count() == 20_000
+    assert dealt(160_000, 20_000).count() == 7 * 160_000  # once with each other block
+    for size in (30, 100, 300):
+        rows = dealt(size, 50).collect()
+        buckets = {}
+        for row in rows:
+            buckets.setdefault(row["bucket"], []).append(row)
+        met = [tuple(sorted((a["copy"], b["copy"]))) for own in buckets.values() for at, a in enumerate(own) for b in own[:at] if a["block"] != b["block"] or a["home"]]
+        assert len(met) == len(set(met)) == size * (size - 1) // 2
 
 
 def test_one_of_each_class_stays(spark):
