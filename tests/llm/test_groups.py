@@ -100,6 +100,15 @@ def test_one_of_each_class_stays(spark):
     assert similarity.keep_one(table.limit(0)).count() == 0
 
 
+def test_one_of_a_class_stays_however_its_texts_are_dealt(spark, monkeypatch):
+    monkeypatch.setattr(similarity, "BLOCK", 2)
+    monkeypatch.setattr(similarity, "SKETCH_BLOCK", 2)
+    monkeypatch.setattr(similarity, "LARGE", 2)
+    drift = words(400, 3)
+    texts = [" ".join(drift[at * 5 : at * 5 + 150]) for at in range(40)]  # each only like its neighbours
+    assert [r["doc_id"] for r in similarity.keep_one(documents(spark, texts)).collect()] == [0]
+
+
 def test_shared_and_missing_ids_lose_no_text(spark):
     same, other = "a b c d e f", "u v w x y z"
     rows = [(1, same), (2, same), (2, other), (None, same), (None, "only one"), (None, "only one"), (3, "p q"), (3, "p q"), (4, None), (4, None)]
