@@ -33,8 +33,10 @@ def _handle(c: Column | str) -> Column:
 
 def _passed_on(links: DataFrame, held: DataFrame) -> DataFrame:
     """What each mentioned account gets of what its mentioners hold. Spark sums
-    within each task first, so an account that everyone mentions costs a row per task."""
-    passed = links.join(held, "handle").groupBy("mentioned").agg(F.sum(F.col("amount") * F.col("part")).alias("amount"))
+    within each task first, so an account that everyone mentions costs a row per task.
+    The join is never a broadcast one: each step would send all that is held through
+    the driver again."""
+    passed = links.join(held.hint("merge"), "handle").groupBy("mentioned").agg(F.sum(F.col("amount") * F.col("part")).alias("amount"))
     return passed.select(F.col("mentioned").alias("handle"), "amount")
 
 

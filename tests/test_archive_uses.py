@@ -61,6 +61,14 @@ def test_ranks_solve_the_equation(spark):
     assert sum(r["posts"] for r in found) == len(posts) - 1 and sum(r["rank"] for r in found) == pytest.approx(1)
 
 
+def test_steps_of_ranking_send_nothing_through_the_driver(spark, capsys):
+    numbers = spark.range(9)  # small enough for a broadcast join
+    links = numbers.selectExpr("string(id) AS handle", "string(id + 1) AS mentioned", "0.85D AS part")
+    influence._passed_on(links, numbers.selectExpr("string(id) AS handle", "1D AS amount")).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_ranks_without_posts_or_mentions(spark):
     rank = lambda rows: influence.rank_mentioned_accounts(archive(spark, rows), storage.run_folder(spark, "t")).collect()
     assert rank([]) == []
