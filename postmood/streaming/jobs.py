@@ -101,6 +101,12 @@ def stream_clean_archive(
 # -- each post once --------------------------------------------------------------
 
 
+def _unseen(firsts: DataFrame, seen: DataFrame) -> DataFrame:
+    """Posts whose ids no earlier batch held. Never a broadcast join: each batch
+    would send the ids of whole days through the driver again."""
+    return firsts.join(seen.select("id").hint("merge"), "id", "left_anti")
+
+
 class FirstArrivals:
     """``foreachBatch`` handler that finds the posts first seen in a batch
     (each id's earliest capture, ids seen in earlier batches removed), writes
@@ -121,7 +127,7 @@ class FirstArrivals:
         )
         history = _batches(spark, self.firsts_dir, schemas.POST_ARCHIVE, by_day=True)
         seen = _of_same_days(history.filter(F.col(BATCH_COL) < batch_id), batch, "created_at")
-        firsts = firsts.join(seen.select("id"), "id", "left_anti")
+        firsts = _unseen(firsts, seen)
         _write_batch(firsts, self.firsts_dir, batch_id, "created_at")
         if self.emit is not None:
             history = _batches(spark, self.firsts_dir, schemas.POST_ARCHIVE, by_day=True)

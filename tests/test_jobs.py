@@ -210,6 +210,14 @@ def test_a_batch_reads_only_the_days_of_its_posts(spark, tmp_path):
     assert rows(jobs.stream_dedupe_posts(spark, source, out, progress), "id") == [(1,), (2,), (3,), (4,)]
 
 
+def test_seen_posts_are_found_without_the_driver(spark, capsys):
+    numbers = spark.range(9)  # small enough for a broadcast join
+    jobs._unseen(numbers, numbers.where("id > 3")).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+    assert jobs._unseen(numbers, numbers.where("id > 3")).count() == 4
+
+
 def test_saved_searches_filter_the_archive_before_any_shuffle(spark, tables):
     plan = capture.run_capture_all_requests(spark, tables)._jdf.queryExecution().toString()
     scans = [line for line in plan.split("Physical Plan")[-1].splitlines() if "FileScan" in line and "captured_at" in line]
