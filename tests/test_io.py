@@ -3,6 +3,7 @@ The awkward values below are made up for the test."""
 
 import datetime as dt
 import os
+import random
 import tempfile
 
 from postmood import schemas
@@ -32,6 +33,29 @@ def test_headerless_csv_binds_by_position(spark):
     ]
 
 
+def test_tasks_share_a_file_with_line_breaks_in_fields(spark):
+    """Against Spark's reader, which takes each file whole. The texts are made up."""
+    pick, folder = random.Random(5), tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    bits = ["a", "é", " ", ",", "\n", '""', '"",""', "\n\n", '"",\n', "\\N", "word " * 9]
+    with open(os.path.join(folder, "corpus.csv"), "w") as f:
+        for at in range(600):
+            text = "".join(pick.choice(bits) for _ in range(pick.randrange(12)))
+            f.write(f'"{at % 5}",{at},"Fri",5" wide,amy,"{text}"\n' if at % 3 else f'4,{at},,\\N,"","{text * (40 if at % 99 == 0 else 1)}"\n')
+            f.write("\n" if at % 50 == 0 else "")
+    whole = spark.read.options(**files.CSV_READ).schema(schemas.RAW_TRAINING).csv(folder).collect()
+    assert len(whole) == 600
+    for size in ("400b", "2000b", "9000b"):
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+        spark.conf.set("spark.sql.files.openCostInBytes", "1b")
+        try:
+            found = files.read_csv_headerless(spark, folder, schemas.RAW_TRAINING)
+            assert found.rdd.getNumPartitions() > 5
+        finally:
+            spark.conf.unset("spark.sql.files.maxPartitionBytes")
+            spark.conf.unset("spark.sql.files.openCostInBytes")
+        assert sorted(found.collect(), key=repr) == sorted(whole, key=repr)
+
+
 def test_json_archive_sets_bad_lines_aside(spark):
     folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     with open(os.path.join(folder, "part.json"), "w") as f:
