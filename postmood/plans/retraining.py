@@ -10,8 +10,10 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from multiprocessing.pool import ThreadPool
 
-from pyspark.ml import PipelineModel
+from pyspark import inheritable_thread_target
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -104,21 +106,29 @@ class Fold:
 
 def cross_validated(rows: DataFrame, strengths: tuple[float, ...]) -> Iterator[Fold]:
     """Score each fold with models fitted on the others, one for each strength of
-    regularisation. Features are fitted once per fold. A fold whose other folds
-    lack label 0 or 1 is passed over."""
+    regularisation. Words are counted once for all folds and weighted once per fold,
+    whose models are fitted side by side. A fold whose other folds lack label 0 or 1
+    is passed over."""
     fold = F.floor(sampling.draw(FOLD_SEED, "id") * FOLDS)
     counts = labelled(rows).groupBy(fold.alias("fold"), mdl.LABEL_COL).count().collect()  # two rows a fold at most
-    for number in range(FOLDS):
-        if {r[mdl.LABEL_COL] for r in counts if r["fold"] != number} != {0, 1}:
-            continue
-        features = mdl.fit_features(rows.filter(fold != number))
-        prepared = features.transform(rows.filter(fold != number)).select("features", "label").persist()
-        try:
-            for strength in strengths:
-                fitted = mdl.classifier(reg_param=strength).fit(prepared)
-                yield Fold(number, strength, mdl.score(PipelineModel([*features.stages, fitted]), rows.filter(fold == number)))
-        finally:
-            prepared.unpersist()
+    tokenizer, hashing, idf, indexer = mdl.feature_stages()
+    counted = hashing.transform(tokenizer.transform(rows)).drop("words").persist()
+    try:
+        for number in range(FOLDS):
+            if {r[mdl.LABEL_COL] for r in counts if r["fold"] != number} != {0, 1}:
+                continue
+            features = Pipeline(stages=[idf, indexer]).fit(counted.filter(fold != number))
+            prepared = features.transform(counted.filter(fold != number)).select("features", "label").persist()
+            try:
+                fit = inheritable_thread_target(rows.sparkSession)(lambda strength: mdl.classifier(reg_param=strength).fit(prepared))
+                with ThreadPool(len(strengths)) as pool:
+                    models = pool.map(fit, strengths)
+            finally:
+                prepared.unpersist()
+            for strength, fitted in zip(strengths, models):
+                yield Fold(number, strength, mdl.score(PipelineModel([*features.stages, fitted]), counted.filter(fold == number)))
+    finally:
+        counted.unpersist()
 
 
 def tune_regularisation(spark: SparkSession, raw: DataFrame, strengths: tuple[float, ...] = STRENGTHS) -> DataFrame:

@@ -69,3 +69,14 @@ def test_weights_table_explains_every_probability(spark, labels):
         margins = {x: weights.get((x, None), 0) + sum(weights.get((x, b), 0) * float(idf.idf[b]) for b in words) for x in labels}
         total = sum(math.exp(x) for x in margins.values())
         assert row.p_positive == pytest.approx(math.exp(margins[1]) / total)
+
+
+def test_rows_are_scored_once_for_the_area_under_the_curve(spark):
+    scored = spark.sparkContext.accumulator(0)
+
+    def score(number):
+        scored.add(1)
+        return float(number)
+
+    rows = spark.range(0, 40, numPartitions=3).select(F.udf(score, "double")("id").alias("p_positive"), F.expr("int(id >= 20)").alias("cleaned_sentiment"))
+    assert mdl.roc_auc(rows) == 1.0 and scored.value == 40
