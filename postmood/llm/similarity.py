@@ -8,7 +8,11 @@
    the threshold with probability RECALL, however often its bucket is split.
 3. Small buckets are searched by brute force over short sketches. What may be
    alike is joined into groups.
-4. Within each group the whole sets are compared, so every link is exact.
+4. Splits and sketches can miss a pair, so what they left apart is searched without
+   chance. Each set is dealt to more parts than two sets that are alike can differ
+   in, so these have an equal part. Groups with such a part are joined unless counts
+   of their tokens rule out that the two texts are alike.
+5. Within each group the whole sets are compared, so every link is exact.
 
 A bucket that no split makes small holds a great many texts that are much alike,
 and so does a large group. Such texts are dealt to blocks, and every two blocks are
@@ -31,7 +35,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from postmood.llm.text_arrays import NOT_SPACE, Texts, chunks, hash_runs, hash_spans, hash_windows, mix, windows_within
@@ -49,6 +53,13 @@ RUNS = math.ceil(math.log(1 - RECALL) / math.log(1 - (ALIKE[0] / ALIKE[1]) ** SP
 SKETCH, AGREE = max(64, RUNS * SPLITS), 36 / 64
 #: Texts in a block, of which two are compared at once: by sketches and in full.
 SKETCH_BLOCK, BLOCK = 4000, 1000
+#: Parts travel in this many shards. A task holds one of them at a time.
+SHARDS = 4096
+#: Sets are dealt to equally many parts from each of these sizes to the next. The
+#: steps are wider than sets that are alike can differ in size.
+_SIZES = [1]
+while _SIZES[-1] < 1 << 40:
+    _SIZES.append(max(_SIZES[-1] + 1, _SIZES[-1] * 3 // 2))
 
 _SEEDS = mix(np.arange(1, SKETCH + 1, dtype=np.uint64)) | np.uint64(1)
 
@@ -71,6 +82,31 @@ def _sets(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]
     return copy, counts, values, np.cumsum(sizes) - sizes
 
 
+def _distinct(values: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each text's set, sorted: the text and the token of each member, and how many
+    members each text has."""
+    owner = np.repeat(np.arange(len(first)), np.diff(np.append(first, len(values))))
+    order = np.lexsort((values, owner))
+    owner, values = owner[order], values[order]
+    new = np.ones(len(values), bool)
+    new[1:] = (owner[1:] != owner[:-1]) | (values[1:] != values[:-1])
+    return owner[new], values[new], np.bincount(owner[new], minlength=len(first))
+
+
+def _cut(data: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    """Consecutive pieces of an array as binary values, `sizes` items long."""
+    offsets = np.append(0, np.cumsum(sizes * data.itemsize)).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(sizes), [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(data))])
+
+
+def _tallies(owner: np.ndarray, token: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    """How many tokens of each set fall into each of its bins, modulo 256. There is
+    about one bin for four to eight tokens, and their number is a power of two."""
+    bins = 1 << np.clip(np.ceil(np.log2(np.maximum(sizes, 1) / 8)), 3, 12).astype(np.int64)
+    bin_of = token.astype(np.int64) & (bins[owner] - 1)
+    return _cut(np.bincount((np.cumsum(bins) - bins)[owner] + bin_of, minlength=int(bins.sum())).astype(np.uint8), bins)
+
+
 def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in chunks(batches):
         copy, counts, values, first = _sets(Texts(batch["text"]))
@@ -80,6 +116,7 @@ def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for at, seed in enumerate(_SEEDS):
                 tokens[full, at] = np.minimum.reduceat(values * seed, first[full])
         tokens = mix(tokens)
+        owner, token, sizes = _distinct(values, first)
         # A path is the tokens chosen so far in one run.
         steps = tokens[:, : RUNS * SPLITS].reshape(-1, RUNS, SPLITS)
         paths = np.empty_like(steps)
@@ -91,12 +128,75 @@ def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 "doc_id": batch["doc_id"],
                 "copy": pa.array(copy.view(np.int64)),
                 "n_words": pa.array(counts, pa.int64()),
+                "n_runs": pa.array(sizes, pa.int64()),
+                "tally": _tallies(owner, token, sizes),
                 "sketch": pa.array([row.tobytes() for row in tokens.astype(np.uint8)], pa.binary()),
                 "paths": pa.FixedSizeListArray.from_arrays(pa.array(paths.view(np.int64).ravel()), RUNS * SPLITS).cast(pa.list_(pa.int64())),
             }
         )
 
 
+def _parts(token: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Parts of the texts' sets, as the text and a hash of each. Two sets that are
+    alike have one in common: where they can differ in n tokens, both show the first
+    n + 1 parts that hold anything. A set that fills fewer parts shows them all and
+    is dealt anew."""
+    top, bottom = ALIKE
+    first = np.cumsum(sizes) - sizes
+    largest = sizes * bottom // top  # that can be alike
+    own, next_one = (np.searchsorted(_SIZES, n, "right") for n in (sizes, largest))
+    texts, found = [], []
+    for step, left in ((own, np.flatnonzero(sizes)), (next_one, np.flatnonzero(next_one != own))):
+        most = np.take(_SIZES, step) - 1
+        differ = (sizes + np.minimum(largest, most)) * (bottom - top) // (bottom + top)
+        n_parts = most * (bottom - top) * 9 // (bottom + top) // 4 + 1
+        deal = 0
+        while len(left):
+            deal += 1
+            ends = np.cumsum(sizes[left])
+            text = np.repeat(left, sizes[left])
+            hashed = mix(token[np.arange(len(text)) + np.repeat(first[left] - ends + sizes[left], sizes[left])] + np.uint64(deal))
+            place = (text << 36) + (hashed >> np.uint64(30)).astype(np.int64) % n_parts[text]
+            order = np.argsort(place, kind="stable")
+            place = place[order]
+            begin = np.flatnonzero(np.append(True, place[1:] != place[:-1]))
+            held = np.add.reduceat(mix(hashed)[order], begin)
+            text, part = place[begin] >> 36, place[begin] & ((1 << 36) - 1)
+            shown = np.arange(len(text)) - np.searchsorted(text, text) <= differ[text]
+            name = mix((part * 64 + step[text]).astype(np.uint64)) + np.uint64(deal)
+            texts.append(text[shown])
+            found.append(mix(held + name)[shown])
+            left = left[np.bincount(text, minlength=len(sizes))[left] <= differ[left]]
+    return np.concatenate([np.zeros(0, np.int64), *texts]), np.concatenate([np.zeros(0, np.uint64), *found])
+
+
+def _sharded_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The parts of all sets by shard, each with half of the text's `copy`."""
+    for batch in chunks(batches):
+        copy, _, values, first = _sets(Texts(batch["text"]))
+        _, token, sizes = _distinct(values, first)
+        text, part = _parts(token, sizes)
+        shard = (part % np.uint64(SHARDS)).astype(np.int64)
+        order = np.argsort(shard, kind="stable")
+        both = (part >> np.uint64(32) << np.uint64(32)) | (copy[text] & np.uint64(0xFFFFFFFF))
+        shards, counts = np.unique(shard, return_counts=True)
+        yield pa.record_batch({"shard": pa.array(shards), "parts": _cut(both[order], counts)})
+
+
+def _shared_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Parts that several texts have: `path`, `size` and `half` of each text's copy."""
+    for rows in _whole(batches, "shard"):
+        shard = rows["shard"].to_numpy()
+        edges = np.flatnonzero(np.append(True, shard[1:] != shard[:-1])).tolist()
+        for begin, end in zip(edges, [*edges[1:], len(shard)]):
+            both = np.unique(np.frombuffer(b"".join(rows["parts"].slice(begin, end - begin).to_pylist()), np.uint64))
+            _, at, size = np.unique(both >> np.uint64(32), return_inverse=True, return_counts=True)
+            both, size = both[size[at] > 1], size[at][size[at] > 1]
+            path = (both >> np.uint64(32) << np.uint64(32)) + np.uint64(shard[begin])
+            half = both & np.uint64(0xFFFFFFFF)
+            yield pa.record_batch({"path": pa.array(path.view(np.int64)), "size": pa.array(size), "half": pa.array(half.view(np.int64))})
+
+
 def _whole(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.Table]:
     """Rows sorted by a column, in pieces that hold all rows of each value."""
     waiting: list[pa.RecordBatch] = []
@@ -131,6 +231,19 @@ def _labels(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         label = new
 
 
+def _pairs(bucket: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """All pairs within each bucket of sorted rows: each row with the one that
+    stands one place after it, then two places, and so on."""
+    at, apart = np.arange(len(bucket)), 1
+    while True:
+        at = at[at + apart < len(bucket)]
+        at = at[bucket[at] == bucket[at + apart]]
+        if not len(at):
+            return
+        yield at, at + apart
+        apart += 1
+
+
 def _search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Brute force over the sketches of each bucket: a link from each text to
     the first one of those that it hangs together with."""
@@ -138,21 +251,44 @@ def _search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bucket, copy = rows["bucket"].to_numpy(), rows["copy"].to_numpy()
         sketches = np.frombuffer(b"".join(rows["sketch"].to_pylist()), np.uint8).reshape(-1, SKETCH)
         left, right = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
-        at, apart = np.arange(len(bucket)), 1
-        while True:  # each text with the one that stands `apart` places after it
-            at = at[at + apart < len(bucket)]
-            at = at[bucket[at] == bucket[at + apart]]
-            if not len(at):
-                break
-            alike = (sketches[at] == sketches[at + apart]).sum(axis=1) >= AGREE * SKETCH
-            left.append(at[alike])
-            right.append(at[alike] + apart)
-            apart += 1
+        for one, other in _pairs(bucket):
+            alike = (sketches[one] == sketches[other]).sum(axis=1) >= AGREE * SKETCH
+            left.append(one[alike])
+            right.append(other[alike])
         label = _labels(len(bucket), np.concatenate(left), np.concatenate(right))
         linked = label != np.arange(len(label))
         yield pa.record_batch({"a": pa.array(copy[linked]), "b": pa.array(copy[label[linked]])})
 
 
+def _search_apart(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Links between different groups of a bucket with texts that may be alike. Sets
+    differ in at least as many tokens as their tallies do, so none is missed."""
+    top, bottom = ALIKE
+    for rows in _whole(batches, "bucket"):
+        bucket, group, n_runs = (rows[name].to_numpy() for name in ("bucket", "group", "n_runs"))
+        tallies = [np.frombuffer(tally, np.uint8) for tally in rows["tally"].to_pylist()]
+        bins = np.array([len(tally) for tally in tallies])
+        place, folded = {}, {}
+        for n in np.unique(bins).tolist():  # sets that are alike have as many bins, or twice as many
+            members = np.flatnonzero((bins == n) | (bins == 2 * n))
+            place[n] = np.zeros(len(bins), np.int64)
+            place[n][members] = np.arange(len(members))
+            folded[n] = np.stack([tallies[at].reshape(-1, n).sum(axis=0, dtype=np.uint8) for at in members])
+        found = [np.zeros((0, 2), np.int64)]
+        for one, other in _pairs(bucket):
+            differ = (n_runs[one] + n_runs[other]) * (bottom - top) // (bottom + top)
+            near = (group[one] != group[other]) & (np.abs(n_runs[one] - n_runs[other]) <= differ)
+            one, other, differ = one[near], other[near], differ[near]
+            fewer = np.minimum(bins[one], bins[other])
+            for n in np.unique(fewer).tolist():
+                a, b = one[fewer == n], other[fewer == n]
+                more = folded[n][place[n][a]] - folded[n][place[n][b]]
+                alike = np.minimum(more, -more).sum(axis=1, dtype=np.int64) <= differ[fewer == n]
+                found.append(np.stack([group[a[alike]], group[b[alike]]], axis=1))
+        links = np.unique(np.sort(np.concatenate(found), axis=1), axis=0)
+        yield pa.record_batch({"a": pa.array(links[:, 0]), "b": pa.array(links[:, 1])})
+
+
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Compare whole sets within each bucket: for each text the number of
     documents it is linked to there, and the first text it hangs together with.
@@ -234,15 +370,28 @@ def _buckets(texts: DataFrame) -> DataFrame:
     runs = F.array(*(F.slice("paths", run * SPLITS + 1, SPLITS) for run in range(RUNS)))
     left, done = texts.select("copy", F.explode(runs).alias("steps")), []
     for split in range(SPLITS):
-        left = left.withColumn("path", F.col("steps")[split])
-        sizes = left.groupBy("path").agg(F.count("*").alias("size")).where("size > 1")
-        met = left.join(sizes, "path").checkpoint()
+        left = left.select("copy", F.col("steps")[0].alias("path"), F.slice("steps", 2, SPLITS).alias("steps"))
+        met = left.withColumn("size", F.count("*").over(Window.partitionBy("path"))).where("size > 1").checkpoint()
         stays = F.lit(split == SPLITS - 1) | (F.col("size") <= LARGE)
         done.append(met.where(stays).select("copy", "path", "size"))
         left = met.where(~stays).select("copy", "steps")
     return reduce(DataFrame.union, done)
 
 
+def _left_apart(docs: DataFrame, texts: DataFrame, groups: DataFrame) -> DataFrame:
+    """Links between groups that hold texts which may be alike. `groups` has the
+    `copy` and `group` of every text, so it is never broadcast."""
+    half = F.col("copy").bitwiseAND(F.lit(0xFFFFFFFF))
+    shared = docs.mapInArrow(_sharded_parts, "shard bigint, parts binary").repartition("shard").sortWithinPartitions("shard").mapInArrow(_shared_parts, "path bigint, size bigint, half bigint")
+    # Texts that agree in half of the hash count as one above, so they meet here.
+    same_half = groups.groupBy(half.alias("half")).agg(F.count("*").alias("size")).where("size > 1").select(F.col("half").alias("path"), "size", "half")
+    met = shared.union(same_half).join(groups.withColumn("half", half).hint("merge"), "half").select("copy", "path", "size", "group")
+    path = Window.partitionBy("path")
+    apart = met.select("copy", "path", "size", (F.min("group").over(path) != F.max("group").over(path)).alias("apart")).where("apart")
+    dealt = _in_blocks(apart, SKETCH_BLOCK).select("copy", "bucket").join(texts.select("copy", "n_runs", "tally").hint("merge"), "copy").join(groups.hint("merge"), "copy")
+    return dealt.select("bucket", "group", "n_runs", "tally").repartition("bucket").sortWithinPartitions("bucket").mapInArrow(_search_apart, "a bigint, b bigint")
+
+
 def _copy_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     seen = np.zeros(0, np.int64)
     for batch in chunks(batches):
@@ -261,15 +410,18 @@ def _classes(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     kind = docs.schema["doc_id"].dataType.simpleString()
     shared_folder(spark)
     folder = run_folder(spark, "similar")
-    docs.mapInArrow(_sketches, f"doc_id {kind}, copy bigint, n_words bigint, sketch binary, paths array<bigint>").write.parquet(folder)
+    docs.mapInArrow(_sketches, f"doc_id {kind}, copy bigint, n_words bigint, n_runs bigint, tally binary, sketch binary, paths array<bigint>").write.parquet(folder)
     rows = spark.read.parquet(folder)
-    texts = rows.where("n_words > 0").groupBy("copy").agg(F.count("*").alias("n_copies"), F.min("doc_id").alias("least_id"), F.any_value("sketch").alias("sketch"), F.any_value("paths").alias("paths")).checkpoint()
+    texts = rows.where("n_words > 0").groupBy("copy").agg(F.count("*").alias("n_copies"), F.min("doc_id").alias("least_id"), *(F.any_value(name).alias(name) for name in ("n_runs", "tally", "sketch", "paths"))).checkpoint()
 
     dealt = _in_blocks(_buckets(texts), SKETCH_BLOCK).select("copy", "bucket").join(texts.select("copy", "sketch"), "copy")
     links = dealt.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(_search, "a bigint, b bigint")
-    groups = connected(links).withColumnsRenamed({"node": "copy", "label": "group"})
+    linked = connected(links).withColumnRenamed("node", "copy")
+    groups = texts.select("copy").join(linked.hint("merge"), "copy", "left").select("copy", F.coalesce("label", "copy").alias("group")).checkpoint()
+    joined = connected(_left_apart(docs, texts, groups)).withColumnRenamed("node", "group")
+    groups = groups.join(joined, "group", "left").select("copy", F.coalesce("label", "group").alias("group"))
 
-    sizes = groups.groupBy("group").agg(F.count("*").alias("size"))
+    sizes = groups.groupBy("group").agg(F.count("*").alias("size")).where("size > 1")
     members = groups.join(sizes, "group").join(texts.select("copy", "n_copies"), "copy").select("copy", "n_copies", F.col("group").alias("path"), "size").checkpoint()
     whole = docs.mapInArrow(_copy_texts, "copy bigint, text string").join(members.select("copy", "n_copies"), "copy").dropDuplicates(["copy"])
     compared = (

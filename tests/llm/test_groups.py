@@ -2,10 +2,12 @@
 
 import random
 
+import numpy as np
 from pyspark.sql import functions as F
 from rows import ODD, documents, words
 
 from postmood.llm import sharding, similarity
+from postmood.llm.text_arrays import mix
 
 
 def sets(texts):
@@ -54,6 +56,29 @@ def test_every_link_is_found(spark, monkeypatch):
     assert found == expected(texts)
 
 
+def test_no_link_is_left_to_chance(spark, monkeypatch):
+    monkeypatch.setattr(similarity, "LARGE", 1)  # every bucket is split as often as can be
+    texts = []
+    for at in range(6000):
+        own = [f"{at}-{word}" for word in range(54)]
+        texts += [" ".join(own[:44]), " ".join(own)]  # 40 runs of 50 are shared
+    rows = similarity.similar(documents(spark, texts)).collect()
+    assert [r["doc_id"] for r in rows if (r["class_id"], r["n_links"]) != (r["doc_id"] // 2 * 2, 1)] == []
+
+
+def test_sets_that_are_alike_share_a_part():
+    pick = np.random.default_rng(1)
+    sets = []
+    for size in [*range(1, 60), 300, 3000] * 20:
+        tokens = np.unique(mix(pick.integers(1, 1 << 62, 2 * size).astype(np.uint64)))
+        gone = int(pick.integers(0, size // 5 + 1))
+        more = (size - gone) * 5 // 4 - size  # as many as may be added
+        sets += [tokens[:size], tokens[gone : size + max(0, more)]]
+    text, part = similarity._parts(np.concatenate(sets), np.array([len(own) for own in sets]))
+    for at in range(0, len(sets), 2):
+        assert len(np.intersect1d(part[text == at], part[text == at + 1]))
+
+
 def test_large_groups_hang_together_through_leaders(spark, monkeypatch):
     monkeypatch.setattr(similarity, "BLOCK", 40)
     monkeypatch.setattr(similarity, "SKETCH_BLOCK", 40)
