@@ -53,6 +53,8 @@ RUNS = math.ceil(math.log(1 - RECALL) / math.log(1 - (ALIKE[0] / ALIKE[1]) ** SP
 SKETCH, AGREE = max(64, RUNS * SPLITS), 36 / 64
 #: Texts in a block, of which two are compared at once: by sketches and in full.
 SKETCH_BLOCK, BLOCK = 4000, 1000
+#: Links that a task joins at once.
+LINKS = 1 << 20
 #: Parts travel in this many shards. A task holds one of them at a time.
 SHARDS = 4096
 #: Sets are dealt to equally many parts from each of these sizes to the next. The
@@ -346,22 +348,73 @@ def _in_blocks(members: DataFrame, most: int) -> DataFrame:
     return paired.select("copy", "block", home.alias("home"), F.xxhash64("path", F.least("block", "other"), F.greatest("block", "other")).alias("bucket"))
 
 
+def _joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Links that join the same nodes as those given, in both directions: of up to LINKS
+    at a time, each node is linked to the smallest one that it hangs together with."""
+    waiting: list[np.ndarray] = []
+    for batch in batches:
+        waiting.append(np.stack([batch["a"].to_numpy(), batch["b"].to_numpy()]))
+        if sum(links.shape[1] for links in waiting) >= LINKS:
+            yield _both_ways(np.concatenate(waiting, axis=1))
+            waiting = []
+    if waiting:
+        yield _both_ways(np.concatenate(waiting, axis=1))
+
+
+def _both_ways(links: np.ndarray) -> pa.RecordBatch:
+    nodes, at = np.unique(links, return_inverse=True)
+    a, b = at.reshape(links.shape)
+    label = _labels(len(nodes), a, b)
+    linked = label != np.arange(len(label))
+    larger, smaller = nodes[linked], nodes[label[linked]]
+    return pa.record_batch({"a": pa.array(np.concatenate([larger, smaller])), "b": pa.array(np.concatenate([smaller, larger]))})
+
+
+def _least(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """Links sorted by `a` and `b`: each batch with its `a` and `b`, the first `b` of
+    each row's `a`, and whether the row is the first one of its `a`."""
+    last = None
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        a, b = batch["a"].to_numpy(), batch["b"].to_numpy()
+        new = np.append(True, a[1:] != a[:-1])
+        least = b[new]
+        first = new.copy()
+        if last is not None and last[0] == a[0]:
+            least[0], first[0] = last[1], False
+        last = a[-1], least[-1]
+        yield batch, a, b, least[np.cumsum(new) - 1], first
+
+
+def _link_larger(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Link the larger neighbours of each node to the smallest of them all and itself."""
+    for _, a, b, least, _ in _least(batches):
+        least, larger = np.minimum(a, least), b > a
+        yield pa.record_batch({"a": pa.array(b[larger]), "b": pa.array(least[larger]), "moved": pa.array((least != a)[larger])})
+
+
+def _link_smaller(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Link each node and its smaller neighbours to the smallest of these."""
+    for batch, a, b, least, first in _least(batches):
+        other = b != least
+        moved = other | batch["moved"].to_numpy(zero_copy_only=False)
+        stays = first | moved
+        yield pa.record_batch({"a": pa.array(np.where(other, b, a)[stays]), "b": pa.array(least[stays]), "moved": pa.array(moved[stays])})
+
+
 def connected(links: DataFrame) -> DataFrame:
-    """The smallest member (`label`) of the connected part of each `node` in
-    links between `a` and `b`. All nodes of one label take the smallest label next
-    to any of them and then jump to its own label, so long chains take few rounds."""
+    """The smallest member (`label`) of the connected part of each `node` in links
+    between `a` and `b`, for all nodes but that member. Links are drawn anew, towards
+    ever smaller nodes, until none moves. A round takes two shuffles and no join, as
+    each shuffle costs memory on Spark's driver too, and long chains take few rounds."""
     shared_folder(links.sparkSession)
-    links = links.where("a != b").select(F.explode(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))).alias("x")).select("x.a", "x.b").distinct().checkpoint()
-    labels = links.groupBy(F.col("a").alias("node")).agg(F.least("node", F.min("b")).alias("label")).checkpoint()
+    by_node = lambda rows: rows.repartition("a").sortWithinPartitions("a", "b")
     while True:
-        near = links.join(labels, links["b"] == labels["node"]).groupBy("a").agg(F.min("label").alias("near"))
-        spread = labels.join(near, labels["node"] == near["a"]).select("node", F.col("label").alias("old"), F.least("label", "near").alias("next"))
-        jump = labels.select(F.col("node").alias("next"), F.col("label").alias("label"))
-        moves = spread.groupBy("old").agg(F.min("next").alias("next")).join(jump, "next").select("old", F.least("next", "label").alias("label"))
-        new = spread.select("node", "old").join(moves, "old").checkpoint()
-        labels = new.select("node", "label")
-        if new.where("old != label").isEmpty():
-            return labels
+        drawn = by_node(links.select("a", "b").mapInArrow(_joined, "a bigint, b bigint")).mapInArrow(_link_larger, "a bigint, b bigint, moved boolean")
+        links = by_node(drawn).mapInArrow(_link_smaller, "a bigint, b bigint, moved boolean").checkpoint()
+        if links.where("moved").isEmpty():
+            return links.select(F.col("a").alias("node"), F.col("b").alias("label"))
 
 
 def _buckets(texts: DataFrame) -> DataFrame:

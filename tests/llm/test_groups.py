@@ -118,6 +118,19 @@ def test_dealt_rows_double_with_a_group(spark):
         assert len(met) == len(set(met)) == size * (size - 1) // 2
 
 
+def test_links_are_followed_in_few_jobs(spark):
+    pick = random.Random(8)
+    nodes = [pick.randrange(-(2**62), 2**62) for _ in range(900)]
+    links = [*zip(nodes[:300], nodes[1:300]), *((nodes[300], node) for node in nodes[301:600]), *((node, node) for node in nodes[600:])]
+    table = spark.createDataFrame(links, "a bigint, b bigint").repartition(6)
+    spark.sparkContext.setJobGroup("links", "follow links")
+    found = similarity.connected(table)
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    expected = {node: min(part) for part in (nodes[:300], nodes[300:600]) for node in part}
+    assert sorted(map(tuple, found.collect())) == sorted((node, label) for node, label in expected.items() if node != label)
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("links")) <= 20
+
+
 def test_one_of_each_class_stays(spark):
     table = documents(spark, ["a b c d e f", "a b c d e f", None, "", "g"])
     assert sorted(r["doc_id"] for r in similarity.keep_one(table).collect()) == [0, 2, 3, 4]
