@@ -349,30 +349,27 @@ def _in_blocks(members: DataFrame, most: int) -> DataFrame:
 
 
 def _joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Links that join the same nodes as those given, in both directions: of up to LINKS
-    at a time, each node is linked to the smallest one that it hangs together with."""
+    """Links that join the same nodes as those given: of up to LINKS at a time, each node
+    is linked to the smallest one that it hangs together with."""
     waiting: list[np.ndarray] = []
     for batch in batches:
         waiting.append(np.stack([batch["a"].to_numpy(), batch["b"].to_numpy()]))
         if sum(links.shape[1] for links in waiting) >= LINKS:
-            yield _both_ways(np.concatenate(waiting, axis=1))
+            yield _to_smallest(np.concatenate(waiting, axis=1))
             waiting = []
     if waiting:
-        yield _both_ways(np.concatenate(waiting, axis=1))
+        yield _to_smallest(np.concatenate(waiting, axis=1))
 
 
-def _both_ways(links: np.ndarray) -> pa.RecordBatch:
+def _to_smallest(links: np.ndarray) -> pa.RecordBatch:
     nodes, at = np.unique(links, return_inverse=True)
-    a, b = at.reshape(links.shape)
-    label = _labels(len(nodes), a, b)
+    label = _labels(len(nodes), *at.reshape(links.shape))
     linked = label != np.arange(len(label))
-    larger, smaller = nodes[linked], nodes[label[linked]]
-    return pa.record_batch({"a": pa.array(np.concatenate([larger, smaller])), "b": pa.array(np.concatenate([smaller, larger]))})
+    return pa.record_batch({"a": pa.array(nodes[linked]), "b": pa.array(nodes[label[linked]])})
 
 
-def _least(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-    """Links sorted by `a` and `b`: each batch with its `a` and `b`, the first `b` of
-    each row's `a`, and whether the row is the first one of its `a`."""
+def _least(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """`a` and `b` of links sorted by both, and the first `b` of each row's `a`."""
     last = None
     for batch in batches:
         if not batch.num_rows:
@@ -380,41 +377,43 @@ def _least(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch,
         a, b = batch["a"].to_numpy(), batch["b"].to_numpy()
         new = np.append(True, a[1:] != a[:-1])
         least = b[new]
-        first = new.copy()
         if last is not None and last[0] == a[0]:
-            least[0], first[0] = last[1], False
+            least[0] = last[1]
         last = a[-1], least[-1]
-        yield batch, a, b, least[np.cumsum(new) - 1], first
+        yield a, b, least[np.cumsum(new) - 1]
 
 
-def _link_larger(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Link the larger neighbours of each node to the smallest of them all and itself."""
-    for _, a, b, least, _ in _least(batches):
-        least, larger = np.minimum(a, least), b > a
-        yield pa.record_batch({"a": pa.array(b[larger]), "b": pa.array(least[larger]), "moved": pa.array((least != a)[larger])})
+def _link_smaller(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Link each node and its smaller neighbours to the smallest of these. Links are
+    returned in both directions."""
+    for a, b, least in _least(batches):
+        larger = np.where(b == least, a, b)
+        yield pa.record_batch({"a": pa.array(np.concatenate([larger, least])), "b": pa.array(np.concatenate([least, larger]))})
 
 
-def _link_smaller(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Link each node and its smaller neighbours to the smallest of these."""
-    for batch, a, b, least, first in _least(batches):
-        other = b != least
-        moved = other | batch["moved"].to_numpy(zero_copy_only=False)
-        stays = first | moved
-        yield pa.record_batch({"a": pa.array(np.where(other, b, a)[stays]), "b": pa.array(least[stays]), "moved": pa.array(moved[stays])})
+def _link_larger(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Link the larger neighbours of each node to the smallest of them all and itself."""
+    for a, b, least in _least(batches):
+        larger = b > a
+        yield pa.record_batch({"a": pa.array(b[larger]), "b": pa.array(np.minimum(a, least)[larger])})
 
 
 def connected(links: DataFrame) -> DataFrame:
     """The smallest member (`label`) of the connected part of each `node` in links
     between `a` and `b`, for all nodes but that member. Links are drawn anew, towards
-    ever smaller nodes, until none moves. A round takes two shuffles and no join, as
-    each shuffle costs memory on Spark's driver too, and long chains take few rounds."""
+    ever smaller nodes, until each node has one link to a node that has none itself.
+    Long chains take few rounds, and a round has no joins and few shuffles, as each
+    of these costs memory on Spark's driver too."""
     shared_folder(links.sparkSession)
+    kind = "a bigint, b bigint"
     by_node = lambda rows: rows.repartition("a").sortWithinPartitions("a", "b")
     while True:
-        drawn = by_node(links.select("a", "b").mapInArrow(_joined, "a bigint, b bigint")).mapInArrow(_link_larger, "a bigint, b bigint, moved boolean")
-        links = by_node(drawn).mapInArrow(_link_smaller, "a bigint, b bigint, moved boolean").checkpoint()
-        if links.where("moved").isEmpty():
-            return links.select(F.col("a").alias("node"), F.col("b").alias("label"))
+        smaller = by_node(links.select("a", "b").mapInArrow(_joined, kind)).mapInArrow(_link_smaller, kind)
+        links = by_node(smaller).mapInArrow(_link_larger, kind).checkpoint()
+        ends = links.select(F.explode(F.array(F.struct(F.col("a").alias("node"), F.col("b").alias("to")), F.struct(F.col("b").alias("node"), F.lit(None).cast("bigint").alias("to")))).alias("x")).select("x.*")
+        between = ends.groupBy("node").agg(F.min("to").alias("least"), F.max("to").alias("most"), F.bool_or(F.col("to").isNull()).alias("reached"))
+        if between.where("least != most OR (reached AND least IS NOT NULL)").isEmpty():
+            return links.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("label"))
 
 
 def _buckets(texts: DataFrame) -> DataFrame:
